@@ -295,3 +295,36 @@ def bulk_day_by_day(spark, tables_dir, exchange: str = "ALL", start: str | None
         _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "responses"),
         exchange, start, end,
     )
+
+
+# ---- streams ---------------------------------------------------------------------------
+
+def _stream_source(spark, tables_dir, name):
+    from closingbell.streaming.jobs import read_stream
+    return read_stream(spark, tables_dir, name, f"{name}.parquet")
+
+
+def stream_response_validation(spark, tables_dir):
+    """Validate landed responses as a stream; returns every response classified."""
+    from closingbell.streaming import jobs as sj
+    return sj.stream_response_validation(spark, _stream_source(spark, tables_dir, "responses"))
+
+
+def stream_ticker_actions(spark, tables_dir):
+    """Apply ticker commands as a stream; returns the current ticker catalog."""
+    from closingbell.streaming import jobs as sj
+    return sj.stream_ticker_actions(spark, _t(spark, tables_dir, "tickers"),
+                                    _stream_source(spark, tables_dir, "catalog_actions"))
+
+
+def stream_bulk_load(spark, tables_dir):
+    """Apply bulk responses to bars as a stream; returns the bars after the stream."""
+    from closingbell.streaming import jobs as sj
+    return sj.stream_bulk_load(spark, _t(spark, tables_dir, "bars"), _stream_source(spark, tables_dir, "responses"))
+
+
+def stream_history_load(spark, tables_dir):
+    """Apply landed histories and splits as a stream; returns the bars after the stream."""
+    from closingbell.streaming import jobs as sj
+    return sj.stream_history_load(spark, _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"),
+                                  _stream_source(spark, tables_dir, "responses"))
