@@ -328,3 +328,36 @@ def stream_history_load(spark, tables_dir):
     from closingbell.streaming import jobs as sj
     return sj.stream_history_load(spark, _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"),
                                   _stream_source(spark, tables_dir, "responses"))
+
+
+# ---- fetching, nightly run, definitions ------------------------------------------------
+
+VENDOR_ROOT_CONF = "spark.closingbell.vendorRoot"
+
+
+def fetch_responses(spark, tables_dir):
+    """Plan every request the logged load calls ask for and fetch each one in parallel.
+
+    The vendor's API root comes from ``spark.closingbell.vendorRoot``; without it
+    the addresses stay relative and every request lands as a failed fetch, so
+    no network is touched.
+    """
+    from closingbell.sources.fetch import fetch
+    root = spark.conf.get(VENDOR_ROOT_CONF, "") or ""
+    planned = requests.planned_requests(
+        _t(spark, tables_dir, "load_calls"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
+        root,
+    )
+    return fetch(planned)
+
+
+def nightly_refresh(spark, tables_dir):
+    """Refresh exchanges, tickers of tracked exchanges and the latest landed bulk day."""
+    from closingbell.plans.nightly import nightly_refresh as run
+    return run(spark, _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
+               _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "responses"))
+
+
+def prevclose_definitions_diff(spark, tables_dir):
+    """Bars delivered by both feeds with the history and the bulk previous close side by side."""
+    return op.prevclose_definitions_diff(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "responses"))
