@@ -158,8 +158,8 @@ def bars_upsert(bars: DataFrame, incoming: DataFrame) -> DataFrame:
     touched = F.broadcast(inc.select(*slice_cols).distinct())
     stored = bars.select(*_B, F.year("tradedate").alias("_y"))
     slice_key = ["exchange", "freq", "_y"]
-    in_touched = stored.join(touched, slice_key, "left_semi").drop("_y")
-    untouched = stored.join(touched, slice_key, "left_anti").drop("_y")
+    in_touched = stored.join(touched, slice_key, "left_semi").select(*_B)
+    untouched = stored.join(touched, slice_key, "left_anti").select(*_B)
     return untouched.unionByName(upsert(in_touched, inc, schemas.BAR_KEY))
 
 

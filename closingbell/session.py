@@ -12,6 +12,9 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # the load plans are wide (many joins over unions); inferring constraints
+    # over them costs planning time and memory without pruning anything here
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -90,3 +90,16 @@ def write_version(df: DataFrame, path: str, name: str) -> DataFrame:
 def save_new_version(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and read it back."""
     return write_version(df, new_version_path(df.sparkSession, name), name)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once and read it back.
+
+    Used for parsed feed records that a load reads several times: the bodies
+    are decoded once, later steps read plain columns, and a lost executor
+    recomputes from the staged files rather than from the raw responses.
+    """
+    spark = df.sparkSession
+    path = f"{table_root(spark)}/_staging/{name}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
