@@ -149,3 +149,23 @@ def history_load(bars, responses):
             table[(ex, sym, row["tradedate"], freq)] = row
             prev = _num(rec.get("close"))
     return table
+
+
+def stream_bulk(bars, responses):
+    """Bulk responses applied one at a time in fetch order, each against the table as it stands."""
+    resp = landed(responses[responses["feed"] == "bulk"]).sort_values(["fetched_at", "response_id"])
+    table = _table(bars)
+    for r in resp.to_dict("records"):
+        if reason("bulk", r["status"], r["body"]) is not None:
+            continue
+        ex = r["exchange"].upper()
+        days = [d for (e, _, d, f) in table if e == ex and f == "D" and d < r["request_date"]]
+        p = max(days) if days else None
+        writes = []
+        for rec in json.loads(r["body"]):
+            prev_row = table.get((ex, rec["code"], p, "D")) if p else None
+            writes.append(_bar_row(ex, rec["code"], _date(rec["date"]), "D", rec,
+                                   prev_row["closepx"] if prev_row else None))
+        for w in writes:
+            table[(w["exchange"], w["symbol"], w["tradedate"], w["freq"])] = w
+    return table
