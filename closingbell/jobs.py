@@ -91,48 +91,59 @@ def apply_ticker_actions(spark, tables_dir):
 # ---- bars reports --------------------------------------------------------------
 
 def bars_count(spark, tables_dir):
+    """Distinct symbols and bars per exchange, over all frequencies."""
     return ob.bars_count(_t(spark, tables_dir, "bars"))
 
 
 def bars_count_approx(spark, tables_dir):
+    """Per exchange: estimated distinct symbols (HyperLogLog) and exact bar count."""
     return ob.bars_count_approx(_t(spark, tables_dir, "bars"))
 
 
 def bars_size_by_year(spark, tables_dir):
+    """Rows and distinct symbols per exchange, frequency and year."""
     return ob.bars_size_by_year(_t(spark, tables_dir, "bars"))
 
 
 def exchange_day_counts(spark, tables_dir):
+    """Daily bars and bars without a close per exchange and trading date."""
     return ob.exchange_day_counts(_t(spark, tables_dir, "bars"))
 
 
 def latest_bars(spark, tables_dir):
+    """Each symbol's most recent daily bar."""
     return ob.latest_bars(_t(spark, tables_dir, "bars"))
 
 
 def missing_days(spark, tables_dir):
+    """Per symbol, the exchange trading days inside its daily range with no bar."""
     return ob.missing_days(_t(spark, tables_dir, "bars"))
 
 
 def prevclose_audit(spark, tables_dir):
+    """Daily bars whose prevclose differs from the previous daily bar's close."""
     return ob.prevclose_audit(_t(spark, tables_dir, "bars"))
 
 
 def symbol_case_conflicts(spark, tables_dir):
+    """Symbols stored under more than one letter case on one exchange."""
     return ob.symbol_case_conflicts(_t(spark, tables_dir, "bars"))
 
 
 def uncatalogued_symbols(spark, tables_dir):
+    """Symbols with bars but no ticker row."""
     return ob.uncatalogued_symbols(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "tickers"))
 
 
 def catalog_coverage(spark, tables_dir):
+    """Per exchange: catalog status, eligible and covered tickers, bar rows and span."""
     return ob.catalog_coverage(
         _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"), _t(spark, tables_dir, "bars")
     )
 
 
 def stale_tracked_symbols(spark, tables_dir):
+    """Eligible tickers of tracked exchanges whose daily bars stop early or are missing."""
     return ob.stale_tracked_symbols(
         _t(spark, tables_dir, "tickers"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "bars")
     )
@@ -155,90 +166,110 @@ def prev_trade_dates(spark, tables_dir):
 # ---- landed responses ------------------------------------------------------------
 
 def latest_responses(spark, tables_dir):
+    """The most recent landed response of each request."""
     return sr.latest_responses(_t(spark, tables_dir, "responses"))
 
 
 def validate_responses(spark, tables_dir):
+    """Each landed response classified as usable or failed, with the reason."""
     return orr.validate_responses(_t(spark, tables_dir, "responses"))
 
 
 def retry_requests(spark, tables_dir):
+    """Requests whose latest landed response failed, to fetch again."""
     return orr.retry_requests(_t(spark, tables_dir, "responses"))
 
 
 def response_summary(spark, tables_dir):
+    """Record count and date span of every usable response."""
     return orr.response_summary(_t(spark, tables_dir, "responses"))
 
 
 def bulk_day_coverage(spark, tables_dir):
+    """Per exchange and requested day: responses landed and whether the latest is usable."""
     return orr.bulk_day_coverage(_t(spark, tables_dir, "responses"))
 
 
 def bulk_corrections(spark, tables_dir):
+    """Bulk bars that re-deliveries of the same day changed, first and last close."""
     return orr.bulk_corrections(_t(spark, tables_dir, "responses"))
 
 
 def ticker_feed_mismatches(spark, tables_dir):
+    """Ticker records whose own exchange differs from the one requested."""
     return orr.ticker_feed_mismatches(_t(spark, tables_dir, "responses"))
 
 
 def history_prevclose(spark, tables_dir):
+    """Each usable history record with the close of the record before it."""
     return orr.history_prevclose(_t(spark, tables_dir, "responses"))
 
 
 def parse_exchange_feed(spark, tables_dir):
+    """Staging rows from usable exchange-list responses."""
     return of.parse_exchange_feed(_t(spark, tables_dir, "responses"))
 
 
 def parse_ticker_feed(spark, tables_dir):
+    """Staging rows from usable ticker-list responses."""
     return of.parse_ticker_feed(_t(spark, tables_dir, "responses"))
 
 
 def parse_history_feed(spark, tables_dir):
+    """Staging bars from usable price-history responses."""
     return of.parse_history_feed(_t(spark, tables_dir, "responses"))
 
 
 def parse_bulk_feed(spark, tables_dir):
+    """Staging daily bars from usable bulk day responses."""
     return of.parse_bulk_feed(_t(spark, tables_dir, "responses"))
 
 
 def parse_split_feed(spark, tables_dir):
+    """Staging split rows from usable split-list responses."""
     return of.parse_split_feed(_t(spark, tables_dir, "responses"))
 
 
 def history_load_failures(spark, tables_dir):
+    """History and splits requests a history load could not store (failed or skipped)."""
     return op.history_load_failures(_t(spark, tables_dir, "responses"))
 
 
 # ---- work lists --------------------------------------------------------------------
 
 def history_requests(spark, tables_dir):
+    """History load calls expanded into one request per eligible ticker."""
     return requests.history_requests(
         _t(spark, tables_dir, "load_calls"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers")
     )
 
 
 def bulk_requests(spark, tables_dir):
+    """Bulk load calls expanded into one request per exchange and business date."""
     return requests.bulk_requests(_t(spark, tables_dir, "load_calls"), _t(spark, tables_dir, "exchanges"))
 
 
 # ---- loads ---------------------------------------------------------------------------
 
 def load_exchanges(spark, tables_dir):
+    """Refresh the exchange catalog from landed exchange lists; returns the new catalog."""
     return loads.load_exchanges(_t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "responses"))
 
 
 def load_tickers(spark, tables_dir):
+    """Refresh the ticker catalog from landed ticker lists; returns the new catalog."""
     return loads.load_tickers(_t(spark, tables_dir, "tickers"), _t(spark, tables_dir, "responses"))
 
 
 def load_tickers_tracked(spark, tables_dir):
+    """Refresh tickers of tracked exchanges, all or nothing; returns the new catalog."""
     return loads.load_tickers_tracked(
         _t(spark, tables_dir, "tickers"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "responses")
     )
 
 
 def load_splits(spark, tables_dir):
+    """Store every usable landed split list; returns the new splits table."""
     return loads.load_splits(_t(spark, tables_dir, "splits"), _t(spark, tables_dir, "responses"))
 
 
