@@ -60,7 +60,7 @@ def record_schema(feed: str) -> T.ArrayType:
 
 def trimmed(body: Column) -> Column:
     """The body without surrounding blanks and line breaks."""
-    return F.regexp_replace(body, r"^\s+|\s+$", "")
+    return F.btrim(body, F.lit(" \t\r\n"))
 
 
 def records(feed: str, body: Column) -> Column:
@@ -74,6 +74,18 @@ def array_length(body: Column) -> Column:
     return F.when(t.endswith("]"), F.json_array_length(t))
 
 
+def is_array(body: Column, recs: Column) -> Column:
+    """True when the body is one complete JSON array.
+
+    ``recs`` is the decoded body; a body that decodes is an array when it is
+    bracketed, and one that does not (elements that are not objects) is
+    checked with a second, cheaper parse.
+    """
+    t = trimmed(body)
+    bracketed = t.startswith("[") & t.endswith("]")
+    return F.coalesce(bracketed & (recs.isNotNull() | F.json_array_length(t).isNotNull()), F.lit(False))
+
+
 def to_date(text: Column) -> Column:
     """Strict ``yyyy-mm-dd`` to date; null for anything else, including 2024-02-30."""
     return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
@@ -96,41 +108,84 @@ def _is_bad_date(text: Column) -> Column:
     return text.isNotNull() & to_date(text).isNull()
 
 
-def reason(feed: str, status: Column, body: Column, recs: Column | None = None) -> Column:
-    """First failing reason of a response of ``feed``, or null when it is usable.
+# bits of the defect mask, one per failing reason that records can cause
+NULL_KEY, BAD_DATE, BAD_NUMBER = 1, 2, 4
+
 
-    ``recs`` may pass an already decoded ``records(feed, body)`` column.
+def defects(feed: str, recs: Column) -> Column:
+    """Bit mask of the defects found in any record, in one pass over the array.
+
+    ``NULL_KEY`` a record (or a non-object element) lacks a key field,
+    ``BAD_DATE`` a non-null date is not a valid yyyy-mm-dd, ``BAD_NUMBER`` a
+    price or volume is neither a JSON number, null nor a decimal string.
     """
-    if recs is None:
-        recs = records(feed, body)
-    n = array_length(body)
-    null_key = F.exists(recs, lambda r: _any([r[k].isNull() for k in KEY_FIELDS[feed]]))
-    branches = (
-        F.when(status.isNull() | (status != 200), F.lit("status"))
-        .when(n.isNull(), F.lit("not_array"))
-        # an array whose elements are not objects cannot carry the key fields
-        .when(recs.isNull() | null_key, F.lit("null_key"))
+    def bits(r: Column) -> Column:
+        b = F.when(r.isNull() | _any([r[k].isNull() for k in KEY_FIELDS[feed]]), NULL_KEY).otherwise(0)
+        if feed in DATE_FIELD:
+            b = b.bitwiseOR(F.when(_is_bad_date(r[DATE_FIELD[feed]]), BAD_DATE).otherwise(0))
+        if feed in NUMERIC_FEEDS:
+            b = b.bitwiseOR(F.when(_any([_is_bad_number(r[f]) for f in NUMBER_FIELDS]), BAD_NUMBER).otherwise(0))
+        return b
+
+    return F.aggregate(F.transform(recs, bits), F.lit(0), lambda acc, x: acc.bitwiseOR(x))
+
+
+def _bad_status(status: Column) -> Column:
+    return status.isNull() | (status != 200)
+
+
+def reason_of(feed: str, status: Column, body: Column, recs: Column, mask: Column) -> Column:
+    """First failing reason from precomputed ``recs`` and ``defects`` mask; null when usable."""
+    def has(bit: int) -> Column:
+        return mask.bitwiseAND(bit) != 0
+
+    out = (
+        F.when(_bad_status(status), F.lit("status"))
+        .when(~is_array(body, recs), F.lit("not_array"))
+        .when(recs.isNull() | has(NULL_KEY), F.lit("null_key"))
     )
     if feed in DATE_FIELD:
-        field = DATE_FIELD[feed]
-        branches = branches.when(F.exists(recs, lambda r: _is_bad_date(r[field])), F.lit("bad_date"))
+        out = out.when(has(BAD_DATE), F.lit("bad_date"))
     if feed in NUMERIC_FEEDS:
-        branches = branches.when(
-            F.exists(recs, lambda r: _any([_is_bad_number(r[f]) for f in NUMBER_FIELDS])),
-            F.lit("bad_number"),
-        )
-    return branches
+        out = out.when(has(BAD_NUMBER), F.lit("bad_number"))
+    return out
+
 
+def reason(feed: str, status: Column, body: Column) -> Column:
+    """First failing reason of a response of ``feed``, or null when it is usable."""
+    recs = records(feed, body)
+    return reason_of(feed, status, body, recs, defects(feed, recs))
 
-def any_feed_reason(feed: Column, status: Column, body: Column) -> Column:
-    """``reason`` for a column of mixed feeds: each row is decoded by its own feed only."""
+
+def with_checks(df, feed: str):
+    """``df`` (responses of one feed) with ``_recs``, ``_mask`` and ``_reason`` columns.
+
+    Each is its own projection, so the body is decoded once per row however
+    many checks read the records.
+    """
+    df = df.withColumn("_recs", records(feed, F.col("body")))
+    df = df.withColumn("_mask", defects(feed, F.col("_recs")))
+    return df.withColumn(
+        "_reason", reason_of(feed, F.col("status"), F.col("body"), F.col("_recs"), F.col("_mask"))
+    ).drop("_mask")
+
+
+def with_any_feed_reason(df, name: str = "reason"):
+    """``df`` (responses of mixed feeds) with the first failing reason in column ``name``.
+
+    Each row is decoded by its own feed's schema only; decoded records and
+    defect masks are separate projections so every body is parsed once.
+    """
+    for f in FEEDS:
+        df = df.withColumn(f"_recs_{f}", F.when(F.col("feed") == f, records(f, F.col("body"))))
+    for f in FEEDS:
+        df = df.withColumn(f"_mask_{f}", defects(f, F.col(f"_recs_{f}")))
+    status, body = F.col("status"), F.col("body")
     out = None
-    for name in FEEDS:
-        expr = reason(name, status, body)
-        out = F.when(feed == name, expr) if out is None else out.when(feed == name, expr)
+    for f in FEEDS:
+        expr = reason_of(f, status, body, F.col(f"_recs_{f}"), F.col(f"_mask_{f}"))
+        out = F.when(F.col("feed") == f, expr) if out is None else out.when(F.col("feed") == f, expr)
     # an unknown feed is judged on its status and array shape alone
-    generic = (
-        F.when(status.isNull() | (status != 200), F.lit("status"))
-        .when(array_length(body).isNull(), F.lit("not_array"))
-    )
-    return out.otherwise(generic)
+    generic = F.when(_bad_status(status), F.lit("status")).when(array_length(body).isNull(), F.lit("not_array"))
+    helpers = [f"_recs_{f}" for f in FEEDS] + [f"_mask_{f}" for f in FEEDS]
+    return df.withColumn(name, out.otherwise(generic)).drop(*helpers)

@@ -18,15 +18,27 @@ from closingbell.sources.responses import of_feeds
 
 
 def decoded(responses: DataFrame, feed: str, *, usable_only: bool = True) -> DataFrame:
-    """Responses of ``feed`` (each fetch once) with ``_recs`` and ``_reason`` columns."""
-    df = of_feeds(responses, feed).withColumn("_recs", ff.records(feed, F.col("body")))
-    df = df.withColumn("_reason", ff.reason(feed, F.col("status"), F.col("body"), F.col("_recs")))
-    return df.where(F.col("_reason").isNull()) if usable_only else df
+    """Responses of ``feed`` (each fetch once) with ``_recs`` and ``_reason`` columns.
+
+    With ``usable_only`` the records of failed responses are nulled rather than
+    filtered out, so exploding them yields no rows; a filter would be pushed
+    below the decoding and decode every body twice.
+    """
+    df = ff.with_checks(of_feeds(responses, feed), feed)
+    if usable_only:
+        df = df.withColumn("_recs", F.when(F.col("_reason").isNull(), F.col("_recs")))
+    return df
 
 
 def exploded(df: DataFrame) -> DataFrame:
-    """One row per record of ``_recs``: request columns plus ``pos`` and ``r``."""
-    return df.select("*", F.posexplode("_recs").alias("pos", "r")).drop("_recs", "_reason")
+    """One row per record of ``_recs``: request columns plus ``pos`` and ``r``.
+
+    The outer form is used and its empty rows dropped afterwards: for the inner
+    form the optimizer infers a non-empty-array filter and pushes it below the
+    decoding, which would decode every body again inside the filter.
+    """
+    out = df.select("*", F.posexplode_outer("_recs").alias("pos", "r"))
+    return out.where(F.col("pos").isNotNull()).drop("_recs", "_reason")
 
 
 def _price_columns() -> list:

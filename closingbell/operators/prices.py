@@ -174,13 +174,13 @@ def history_gate(responses: DataFrame) -> DataFrame:
     splits first on equal fetch times; the last usable flag of a splits
     response before each history response decides.
     """
-    from closingbell.functions.feeds import reason
+    from closingbell.functions.feeds import with_checks
 
     def light(feed: str, kind: int) -> DataFrame:
-        df = of_feeds(responses, feed)
+        df = with_checks(of_feeds(responses, feed), feed)
         return df.select(
             "response_id", "request_id", "feed", "exchange", "symbol", "request_date", "fetched_at",
-            reason(feed, F.col("status"), F.col("body")).isNull().alias("ok"),
+            F.col("_reason").isNull().alias("ok"),
             F.lit(kind).alias("_kind"),
         )
 
@@ -220,7 +220,7 @@ def history_load_failures(responses: DataFrame) -> DataFrame:
     from closingbell.sources.responses import fetch_order, latest_per
 
     landed = responses.where(F.col("feed").isin("history", "splits"))
-    latest = with_reason(latest_per(landed, ["request_id"], fetch_order()))
+    latest = latest_per(with_reason(landed), ["request_id"], fetch_order())
     failed = latest.where(~F.col("ok")).select(
         "request_id", "feed", "exchange", "symbol", "request_date", F.lit("failed").alias("reason")
     )
