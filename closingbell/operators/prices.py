@@ -166,7 +166,7 @@ def bars_upsert(bars: DataFrame, incoming: DataFrame) -> DataFrame:
 # ---- history ---------------------------------------------------------------
 
 def history_gate(responses: DataFrame) -> DataFrame:
-    """Each landed history response with ``ok`` and ``gated``.
+    """Each landed history response with ``gated``.
 
     ``gated`` is true when the latest splits response of the same exchange,
     symbol and request date fetched no later than it is usable. Both feeds'
@@ -176,15 +176,14 @@ def history_gate(responses: DataFrame) -> DataFrame:
     """
     from closingbell.functions.feeds import with_checks
 
-    def light(feed: str, kind: int) -> DataFrame:
-        df = with_checks(of_feeds(responses, feed), feed)
-        return df.select(
-            "response_id", "request_id", "feed", "exchange", "symbol", "request_date", "fetched_at",
-            F.col("_reason").isNull().alias("ok"),
-            F.lit(kind).alias("_kind"),
-        )
+    heads = ["response_id", "request_id", "feed", "exchange", "symbol", "request_date", "fetched_at"]
+    splits = with_checks(of_feeds(responses, "splits"), "splits").select(
+        *heads, F.col("_reason").isNull().alias("ok"), F.lit(0).alias("_kind"))
+    # history bodies are not decoded here: only usable ones ever yield bars
+    history = of_feeds(responses, "history").select(*heads, F.lit(None).cast("boolean").alias("ok"),
+                                                    F.lit(1).alias("_kind"))
 
-    line = light("splits", 0).unionByName(light("history", 1))
+    line = splits.unionByName(history)
     w = Window.partitionBy("exchange", "symbol", "request_date").orderBy("fetched_at", "_kind", "response_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_split_ok = F.last(F.when(F.col("_kind") == 0, F.col("ok")), ignorenulls=True).over(w)
@@ -195,7 +194,7 @@ def history_gate(responses: DataFrame) -> DataFrame:
 
 def history_incoming(responses: DataFrame) -> DataFrame:
     """Bars from history responses that apply: usable and gated by their splits."""
-    gate = history_gate(responses).where(F.col("ok") & F.col("gated")).select("response_id")
+    gate = history_gate(responses).where(F.col("gated")).select("response_id")
     recs = pf.history_bars(responses).join(gate, "response_id", "left_semi")
     winners = last_per_key(
         recs.withColumn("_order", F.struct("fetched_at", "response_id", "pos")),
@@ -204,9 +203,14 @@ def history_incoming(responses: DataFrame) -> DataFrame:
     return winners.select(*_B)
 
 
-def load_history_bars(bars: DataFrame, responses: DataFrame) -> DataFrame:
-    """The bars table with every applying history response merged in."""
-    return bars_upsert(bars, history_incoming(responses))
+def load_history_bars(bars: DataFrame, responses: DataFrame, *, stage_as=None) -> DataFrame:
+    """The bars table with every applying history response merged in.
+
+    ``stage_as`` (a function writing a DataFrame and reading it back) is applied
+    to the incoming bars, which the merge reads three times.
+    """
+    incoming = history_incoming(responses)
+    return bars_upsert(bars, stage_as(incoming) if stage_as else incoming)
 
 
 def history_load_failures(responses: DataFrame) -> DataFrame:

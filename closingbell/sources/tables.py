@@ -71,16 +71,18 @@ def new_version_path(spark: SparkSession, name: str) -> str:
 def write_version(df: DataFrame, path: str, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` at ``path`` and return the written table.
 
-    Bars are clustered by their partition columns first so each task writes
-    few files; the shuffle is keyed on exchange and frequency, whose skew
-    (one exchange may hold a large share of bars) the adaptive planner splits.
+    Partitioned tables are range-partitioned on their partition columns and
+    key first: each task then writes a contiguous key range into few folders,
+    files come out sorted by key, and an exchange holding a large share of the
+    rows is split over many tasks instead of landing in one.
     """
     spark = df.sparkSession
     parts = PARTITIONING.get(name, [])
     writer_df = df.select(*schemas.TABLES[name].fieldNames())
     if parts:
-        writer_df = writer_df.repartition(*parts).sortWithinPartitions(*schemas.BAR_KEY) \
-            if name == "bars" else writer_df.repartition(*parts)
+        key = [c for c in schemas.BAR_KEY if c not in parts] if name == "bars" else []
+        order = [*parts, *key]
+        writer_df = writer_df.repartitionByRange(*order).sortWithinPartitions(*order)
         writer_df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
     else:
         writer_df.write.mode("errorifexists").parquet(path)
