@@ -15,16 +15,29 @@ _FOLDERS = ("operators/sql", "sources/sql", "plans/sql")
 
 
 def sql_files() -> dict[str, Path]:
+    """Query name to file; files starting with '_' are shared fragments, not queries."""
     out: dict[str, Path] = {}
     for folder in _FOLDERS:
         for path in sorted((_ROOT / folder).glob("*.sql")):
-            out[path.stem] = path
+            if not path.stem.startswith("_"):
+                out[path.stem] = path
     return out
 
 
+def _expand(path: Path) -> str:
+    """Replace each ``-- include: NAME`` line with the fragment ``_NAME.sql`` of the same folder."""
+    lines = []
+    for line in path.read_text().splitlines():
+        if line.startswith("-- include: "):
+            lines.append((path.parent / f"_{line.split(':', 1)[1].strip()}.sql").read_text().rstrip())
+        else:
+            lines.append(line)
+    return "\n".join(lines) + "\n"
+
+
 def load(name: str) -> str:
-    return sql_files()[name].read_text()
+    return _expand(sql_files()[name])
 
 
 def all_sql() -> dict[str, str]:
-    return {name: path.read_text() for name, path in sql_files().items()}
+    return {name: _expand(path) for name, path in sql_files().items()}
