@@ -1,5 +1,5 @@
 landed AS (
-  SELECT DISTINCT ON (response_id) * FROM responses ORDER BY response_id
+  SELECT DISTINCT ON (response_id) * FROM scoped ORDER BY response_id
 ),
 shaped AS (
   SELECT *, CASE WHEN body IS NULL THEN false WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END

@@ -1,4 +1,5 @@
 WITH
+scoped AS (SELECT * FROM responses),
 -- include: feeds
 , v AS (
   SELECT upper(exchange) AS exchange, request_date, r.code AS symbol, CAST(r.date AS DATE) AS tradedate,

@@ -1,4 +1,5 @@
 WITH
+scoped AS (SELECT * FROM responses),
 -- include: feeds
 , b AS (SELECT *, upper(exchange) AS ex FROM validated WHERE feed = 'bulk')
 SELECT ex AS exchange, request_date, n_responses, ok AS loaded, CAST(n_records AS INTEGER) AS n_records,

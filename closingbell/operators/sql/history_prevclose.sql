@@ -1,4 +1,5 @@
 WITH
+scoped AS (SELECT * FROM responses),
 -- include: feeds
 SELECT response_id, CAST(pos AS INTEGER) AS pos, CAST(r.date AS DATE) AS tradedate,
        CASE WHEN regexp_matches(r.close, '^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$')

@@ -1,4 +1,5 @@
 WITH
+scoped AS (SELECT * FROM responses),
 -- include: feeds
 SELECT response_id, request_id, request_date, CAST(pos AS INTEGER) AS pos, upper(exchange) AS exchange,
        r.code AS symbol, CAST(r.date AS DATE) AS tradedate, 'D' AS freq,

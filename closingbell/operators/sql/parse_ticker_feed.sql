@@ -1,4 +1,5 @@
 WITH
+scoped AS (SELECT * FROM responses),
 -- include: feeds
 SELECT response_id, CAST(i AS INTEGER) AS pos, exchange AS requested_exchange, recs[i + 1]."Exchange" AS exchange,
        recs[i + 1]."Code" AS symbol, recs[i + 1]."Name" AS name, recs[i + 1]."Country" AS country,

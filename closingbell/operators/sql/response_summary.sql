@@ -1,4 +1,5 @@
 WITH
+scoped AS (SELECT * FROM responses),
 -- include: feeds
 , dated AS (
   SELECT response_id, min(CAST(x.date AS DATE)) AS first_date, max(CAST(x.date AS DATE)) AS last_date

@@ -1,4 +1,5 @@
 WITH
+scoped AS (SELECT * FROM responses),
 -- include: feeds
 , t AS (SELECT response_id, exchange AS requested_exchange, unnest(recs)."Exchange" AS exchange
         FROM v_tickers WHERE reason IS NULL)
