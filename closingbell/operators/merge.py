@@ -35,16 +35,32 @@ def last_per_key(incoming: DataFrame, key: Sequence[str], order: Column) -> Data
     return latest_per(incoming, key, order)
 
 
-def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+# Row limit under which a side whose size was counted is broadcast.
+BROADCAST_ROWS_CONF = "spark.closingbell.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Count ``df`` (meant for staged or small inputs) and say whether it is small enough to broadcast."""
+    return df.count() <= broadcast_limit(df)
+
+
+def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str], *, small_incoming: bool = False) -> DataFrame:
     """``target`` with every row of ``incoming`` (already one per key) inserted or replacing.
 
-    The anti join's build side is the incoming batch; the adaptive planner
-    broadcasts it when its measured size is small and shuffles both sides
-    otherwise.
+    With ``small_incoming`` (the caller counted it) the incoming keys are
+    broadcast and the target is filtered where it is read, without a shuffle;
+    otherwise the adaptive planner chooses between a broadcast and a shuffle
+    join after measuring both sides.
     """
     cols = target.columns
     inc = incoming.select(*cols)
-    keys = inc.select(*key).alias("_k")
+    keys = inc.select(*key)
+    keys = (F.broadcast(keys) if small_incoming else keys).alias("_k")
     kept = target.alias("_t").join(keys, key_match("_t", "_k", key), "left_anti")
     return kept.select(*cols).unionByName(inc)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from closingbell import schemas
 from closingbell.operators import feeds as pf
 from closingbell.operators.bars import daily, prev_trade_dates
-from closingbell.operators.merge import last_per_key, upsert
+from closingbell.operators.merge import fits_broadcast, last_per_key, upsert
 from closingbell.sources.responses import of_feeds
 
 _B = schemas.BARS.fieldNames()
@@ -89,6 +89,13 @@ def price_bulk_records(stored: DataFrame, recs: DataFrame, *, by_request_date: b
     """
     winners = last_per_key(recs, schemas.BAR_KEY, F.col("_order"))
     heads = winners.select("exchange", "_vis", "request_date").distinct()
+    # Heads are one row per exchange and request (a calendar-sized table); when
+    # their count fits, the exchanges and trading days they ask about are
+    # broadcast, so stored bars are filtered where they are read and only the
+    # asked exchanges and days ever leave the scan.
+    small = fits_broadcast(recs.select("exchange", "request_date").distinct())
+    asked = recs.select("exchange").distinct()
+    stored = stored.join(F.broadcast(asked) if small else asked, "exchange", "left_semi")
     if by_request_date:
         p = _visible_dates_by_request_date(stored, recs, heads)
         priced = winners.join(p, ["exchange", "request_date"], "left")
@@ -98,7 +105,9 @@ def price_bulk_records(stored: DataFrame, recs: DataFrame, *, by_request_date: b
 
     # versions on the dates asked for: stored bars (oldest) and incoming records
     wanted = priced.select("exchange", "symbol", F.col("p").alias("tradedate")).where(F.col("tradedate").isNotNull()).distinct()
-    stored_v = daily(stored).join(wanted, ["exchange", "symbol", "tradedate"], "left_semi").select(
+    days = wanted.select("exchange", "tradedate").distinct()
+    on_days = daily(stored).join(F.broadcast(days) if small else days, ["exchange", "tradedate"], "left_semi")
+    stored_v = on_days.join(wanted, ["exchange", "symbol", "tradedate"], "left_semi").select(
         "exchange", "symbol", "tradedate", F.lit(None).cast(recs.schema["_vis"].dataType).alias("_vvis"),
         F.lit(0).alias("_src"), F.lit(None).cast(recs.schema["_order"].dataType).alias("_vorder"), "closepx",
     )
@@ -149,18 +158,32 @@ def bars_upsert(bars: DataFrame, incoming: DataFrame) -> DataFrame:
     """``bars`` with incoming bars (one per key) inserted or replacing stored rows.
 
     Only the stored (exchange, freq, year) slices that the batch touches take
-    part in the key match; the rest of the table passes through untouched. The
-    touched-slice list has at most one row per exchange, frequency and year,
-    so it is broadcast.
+    part in the key match; the rest of the table passes through untouched.
+    The incoming bars are counted (callers stage them first) and their keys
+    broadcast when they fit, so a daily load never shuffles stored bars.
+    """
+    in_touched, untouched = touched_split(bars, incoming)
+    return untouched.unionByName(merged_slices(in_touched, incoming))
+
+
+def merged_slices(in_touched: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The touched slices, whole, after the incoming bars replaced or joined them."""
+    return upsert(in_touched, incoming.select(*_B), schemas.BAR_KEY, small_incoming=fits_broadcast(incoming))
+
+
+def touched_split(bars: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored bars in the (exchange, freq, year) slices ``incoming`` touches, and the rest.
+
+    The touched-slice list has at most one row per exchange, frequency and
+    year, a size bounded by the catalog and the calendar, so it is broadcast.
     """
-    inc = incoming.select(*_B)
     slice_cols = [F.col("exchange"), F.col("freq"), F.year("tradedate").alias("_y")]
-    touched = F.broadcast(inc.select(*slice_cols).distinct())
+    touched = F.broadcast(incoming.select(*slice_cols).distinct())
     stored = bars.select(*_B, F.year("tradedate").alias("_y"))
     slice_key = ["exchange", "freq", "_y"]
     in_touched = stored.join(touched, slice_key, "left_semi").select(*_B)
     untouched = stored.join(touched, slice_key, "left_anti").select(*_B)
-    return untouched.unionByName(upsert(in_touched, inc, schemas.BAR_KEY))
+    return in_touched, untouched
 
 
 # ---- history ---------------------------------------------------------------

@@ -15,6 +15,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell import schemas
 
@@ -22,14 +23,16 @@ from closingbell import schemas
 TABLE_ROOT_CONF = "spark.closingbell.tableRoot"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# How each table is laid out when written: partition columns chosen so that a
-# load rewrites few partitions and readers prune on exchange and frequency.
+# How each table is laid out when written: bars are partitioned so that a load
+# rewrites only the (exchange, frequency, year) slices it touches and readers
+# prune on exchange and frequency; ``year`` is derived from the trade date.
 PARTITIONING = {
-    "bars": ["exchange", "freq"],
+    "bars": ["exchange", "freq", "year"],
     "splits": [],
     "exchanges": [],
     "tickers": [],
 }
+DERIVED = {"year": lambda: F.year("tradedate")}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -68,25 +71,45 @@ def new_version_path(spark: SparkSession, name: str) -> str:
     return f"{table_root(spark)}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Write ``df`` as table ``name`` at ``path`` and return the written table.
+def _laid_out(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with its partition columns, range-partitioned and sorted for writing.
 
-    Partitioned tables are range-partitioned on their partition columns and
-    key first: each task then writes a contiguous key range into few folders,
-    files come out sorted by key, and an exchange holding a large share of the
-    rows is split over many tasks instead of landing in one.
+    Rows are range-partitioned on the partition columns and key: each task then
+    writes a contiguous key range into few folders, files come out sorted by
+    key, and an exchange holding a large share of the rows is split over many
+    tasks instead of landing in one.
     """
-    spark = df.sparkSession
     parts = PARTITIONING.get(name, [])
-    writer_df = df.select(*schemas.TABLES[name].fieldNames())
+    out = df.select(*schemas.TABLES[name].fieldNames())
+    for col in parts:
+        if col in DERIVED:
+            out = out.withColumn(col, DERIVED[col]())
     if parts:
         key = [c for c in schemas.BAR_KEY if c not in parts] if name == "bars" else []
         order = [*parts, *key]
-        writer_df = writer_df.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer_df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
-    else:
-        writer_df.write.mode("errorifexists").parquet(path)
-    return read_path(spark, path, name)
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    return out, parts
+
+
+def write_version(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` at a new ``path`` and return the written table."""
+    out, parts = _laid_out(df, name)
+    writer = out.write.mode("errorifexists")
+    (writer.partitionBy(*parts) if parts else writer).parquet(path)
+    return read_path(df.sparkSession, path, name)
+
+
+def overwrite_partitions(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Replace, in the partitioned table at ``path``, exactly the partitions ``df`` has rows for.
+
+    Uses Spark's dynamic partition overwrite: partitions without rows in ``df``
+    are left as they are, so ``df`` must hold every touched partition whole.
+    """
+    out, parts = _laid_out(df, name)
+    if not parts:
+        raise ValueError(f"table {name} is not partitioned")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    return read_path(df.sparkSession, path, name)
 
 
 def save_new_version(df: DataFrame, name: str) -> DataFrame:

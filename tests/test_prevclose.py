@@ -157,3 +157,24 @@ def test_prevclose_reads_no_later_versions_of_the_same_day(spark):
         empty(spark, "bars"), prices.bulk_records(responses_df(spark, rows)), by_request_date=True))
     assert out[("AAA", "2024-01-08")] == 99.0
     assert out[("AAA", "2024-01-05")] == 10.0
+
+
+def test_in_place_loads_rewrite_only_touched_partitions(spark, sf001):
+    import glob
+    import os
+    import tempfile
+
+    from closingbell.sources.tables import read_table
+
+    path = os.path.join(tempfile.mkdtemp(prefix="bars-", dir="/tmp"), "bars")
+    loads.create_bars_table(read_table(spark, sf001, "bars"), path)
+    untouched = sorted(glob.glob(f"{path}/exchange=US/freq=D/year=2018/*.parquet"))
+    stamps = [os.path.getmtime(f) for f in untouched]
+    exchanges, responses = read_table(spark, sf001, "exchanges"), read_table(spark, sf001, "responses")
+    in_place = loads.load_bulk_into(path, exchanges, responses, "ALL")
+    full = loads.load_bulk(read_table(spark, sf001, "bars"), exchanges, responses, "ALL")
+    assert sorted(in_place.collect()) == sorted(full.collect())
+    assert untouched and [os.path.getmtime(f) for f in untouched] == stamps
+    expected = sorted(loads.load_history(full, read_table(spark, sf001, "splits"), responses)[0].collect())
+    after_history = loads.load_history_into(path, read_table(spark, sf001, "splits"), responses)
+    assert sorted(after_history.collect()) == expected
