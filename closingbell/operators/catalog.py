@@ -131,9 +131,6 @@ def ticker_upsert(tickers: DataFrame, records: DataFrame) -> DataFrame:
 
 # ---- user commands ----------------------------------------------------------
 
-_TRACK_VALUE = {"track": schemas.TRACKED, "untrack": schemas.UNTRACKED}
-
-
 def _apply_actions(catalog: DataFrame, actions: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
     """Replay track, untrack and delete commands, in order of (issued_at, action_id).
 
