@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.operators.catalog import is_eligible, is_tracked
+from closingbell.operators.merge import fits_broadcast
 
 _B = schemas.BARS.fieldNames()
 
@@ -87,28 +88,27 @@ def missing_days(bars: DataFrame) -> DataFrame:
     """Gaps in each symbol's daily history, counted in its exchange's trading days.
 
     Trading days are numbered per exchange once (a window over distinct dates,
-    a few thousand rows per exchange); a symbol's missing days between its first
-    and last bar are then the numbered days between them minus its own bars
-    there, so no per-symbol calendar is ever built.
+    one row per exchange and day); each bar takes its day's number, and a
+    symbol's missing days are the numbered days from its first to its last bar
+    minus its own days. The numbered-day table is sized by the calendar, and it
+    is broadcast when its counted size fits.
     """
     d = daily(bars)
     days = trading_days(d).withColumn(
         "day_no", F.row_number().over(Window.partitionBy("exchange").orderBy("tradedate"))
     )
-    spans = d.groupBy("exchange", "symbol").agg(
+    numbered = d.join(F.broadcast(days) if fits_broadcast(days) else days, ["exchange", "tradedate"])
+    spans = numbered.groupBy("exchange", "symbol").agg(
         F.count("*").alias("n_bars"),
         F.count_distinct("tradedate").alias("_n_days"),
         F.min("tradedate").alias("first_date"),
         F.max("tradedate").alias("last_date"),
+        F.min("day_no").alias("_first_no"),
+        F.max("day_no").alias("_last_no"),
     )
-    first = days.select("exchange", F.col("tradedate").alias("first_date"), F.col("day_no").alias("_first_no"))
-    last = days.select("exchange", F.col("tradedate").alias("last_date"), F.col("day_no").alias("_last_no"))
-    out = spans.join(first, ["exchange", "first_date"]).join(last, ["exchange", "last_date"])
-    between = F.greatest(F.col("_last_no") - F.col("_first_no") - 1, F.lit(0))
-    own_between = F.greatest(F.col("_n_days") - 2, F.lit(0))
-    return out.select(
+    return spans.select(
         "exchange", "symbol", "first_date", "last_date", "n_bars",
-        (between - own_between).cast("long").alias("n_missing"),
+        (F.col("_last_no") - F.col("_first_no") + 1 - F.col("_n_days")).cast("long").alias("n_missing"),
     )
 
 
