@@ -373,13 +373,13 @@ def fetch_responses(spark, tables_dir):
     the addresses stay relative and every request lands as a failed fetch, so
     no network is touched.
     """
-    from closingbell.sources.fetch import fetch
+    from closingbell.sources.fetch import fetch_payloads
     root = spark.conf.get(VENDOR_ROOT_CONF, "") or ""
     planned = requests.planned_requests(
         _t(spark, tables_dir, "load_calls"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
         root,
     )
-    return fetch(planned)
+    return fetch_payloads(planned)
 
 
 def nightly_refresh(spark, tables_dir):

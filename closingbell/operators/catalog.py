@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.operators import feeds as pf
-from closingbell.operators.merge import last_per_key, upsert
+from closingbell.operators.merge import delete, last_per_key, upsert
 
 _E = schemas.EXCHANGES.fieldNames()
 _T = schemas.TICKERS.fieldNames()
@@ -85,32 +85,42 @@ def orphan_tickers(tickers: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 # ---- refreshes from the feeds ---------------------------------------------
 
-def exchange_upsert(exchanges: DataFrame, responses: DataFrame) -> DataFrame:
-    """The exchange catalog refreshed from every usable exchange-list response.
+def source_exchanges(responses: DataFrame) -> DataFrame:
+    """Exchange catalog rows from usable exchange-list responses, with their order.
 
-    Responses apply in fetch order and records in array order; the last record
-    per code wins and replaces every stored column, resetting ``track`` to 'N'.
-    Stored rows that no record names stay unchanged.
+    ``track`` is 'N' for every record: a refresh resets tracking.
     """
-    rows = pf.decoded(responses, "exchanges")
-    rec = pf.exploded(rows).select(
-        F.col("r")["Code"].alias("exchange"),
-        F.col("r")["Name"].alias("name"),
-        F.col("r")["OperatingMIC"].alias("mic"),
-        F.col("r")["Country"].alias("country"),
-        F.col("r")["Currency"].alias("currency"),
+    r = F.col("r")
+    return pf.exploded(pf.decoded(responses, "exchanges")).select(
+        r["Code"].alias("exchange"),
+        r["Name"].alias("name"),
+        r["OperatingMIC"].alias("mic"),
+        r["Country"].alias("country"),
+        r["Currency"].alias("currency"),
         F.lit(schemas.UNTRACKED).alias("track"),
         F.struct("fetched_at", "response_id", "pos").alias("_order"),
     )
-    latest = last_per_key(rec, schemas.EXCHANGE_KEY, F.col("_order")).drop("_order")
+
+
+def exchange_upsert(exchanges: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The exchange catalog with ``source_exchanges`` rows applied.
+
+    Responses apply in fetch order and records in array order; the last record
+    per code wins and replaces every stored column. Stored rows that no record
+    names stay unchanged.
+    """
+    latest = last_per_key(incoming, schemas.EXCHANGE_KEY, F.col("_order")).drop("_order")
     return upsert(exchanges.select(*_E), latest, schemas.EXCHANGE_KEY)
 
 
-def ticker_records(responses: DataFrame) -> DataFrame:
-    """Ticker catalog rows from usable ticker-list responses, with their order."""
-    rows = pf.decoded(responses, "tickers")
+def source_tickers(responses: DataFrame) -> DataFrame:
+    """Ticker catalog rows from usable ticker-list responses, with their order.
+
+    Each record is stored under its own ``Exchange``, whatever was requested;
+    every type is kept and ``track`` is 'N'.
+    """
     r = F.col("r")
-    return pf.exploded(rows).select(
+    return pf.exploded(pf.decoded(responses, "tickers")).select(
         r["Exchange"].alias("exchange"),
         r["Code"].alias("symbol"),
         r["Name"].alias("name"),
@@ -118,14 +128,13 @@ def ticker_records(responses: DataFrame) -> DataFrame:
         r["Currency"].alias("currency"),
         r["Type"].alias("type"),
         F.lit(schemas.UNTRACKED).alias("track"),
-        F.col("exchange").alias("_requested"),
         F.struct("fetched_at", "response_id", "pos").alias("_order"),
     )
 
 
-def ticker_upsert(tickers: DataFrame, records: DataFrame) -> DataFrame:
-    """The ticker catalog with ``ticker_records`` applied: last per (exchange, symbol) wins."""
-    latest = last_per_key(records.drop("_requested"), schemas.TICKER_KEY, F.col("_order")).drop("_order")
+def ticker_upsert(tickers: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ticker catalog with ``source_tickers`` rows applied: last per (exchange, symbol) wins."""
+    latest = last_per_key(incoming, schemas.TICKER_KEY, F.col("_order")).drop("_order")
     return upsert(tickers.select(*_T), latest, schemas.TICKER_KEY)
 
 
@@ -198,3 +207,41 @@ def action_summary(actions: DataFrame, key: list[str]) -> DataFrame:
         F.max(F.struct("issued_at", "action_id", "verb")).alias("last"),
         F.max((F.col("verb") == "delete").cast("int")).alias("any_delete"),
     )
+
+
+# ---- single commands on a set of keys ---------------------------------------------
+
+def _set_track(catalog: DataFrame, keys: DataFrame, key: list[str], cols: list[str], verb: str) -> DataFrame:
+    summary = keys.select(*key).distinct().select(
+        *key, F.struct(F.lit(verb).alias("verb")).alias("last"), F.lit(0).alias("any_delete"))
+    return apply_action_summary(catalog, summary, key, cols)
+
+
+def exchange_track(exchanges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Set ``track`` to 'Y' on the listed exchanges; an unknown code gets a stub row."""
+    return _set_track(exchanges, keys, schemas.EXCHANGE_KEY, _E, "track")
+
+
+def exchange_untrack(exchanges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Set ``track`` to 'N' on the listed exchanges; an unknown code gets a stub row."""
+    return _set_track(exchanges, keys, schemas.EXCHANGE_KEY, _E, "untrack")
+
+
+def ticker_track(tickers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Set ``track`` to 'Y' on the listed (exchange, symbol) keys; unknown keys get stubs."""
+    return _set_track(tickers, keys, schemas.TICKER_KEY, _T, "track")
+
+
+def ticker_untrack(tickers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Set ``track`` to 'N' on the listed (exchange, symbol) keys; unknown keys get stubs."""
+    return _set_track(tickers, keys, schemas.TICKER_KEY, _T, "untrack")
+
+
+def exchange_delete(exchanges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Remove the listed exchanges; their tickers, bars and splits stay."""
+    return delete(exchanges.select(*_E), keys, schemas.EXCHANGE_KEY)
+
+
+def ticker_delete(tickers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Remove the listed (exchange, symbol) keys; their bars and splits stay."""
+    return delete(tickers.select(*_T), keys, schemas.TICKER_KEY)

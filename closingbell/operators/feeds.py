@@ -126,12 +126,12 @@ def _history_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def history_bars(responses: DataFrame) -> DataFrame:
+def source_history_bars(responses: DataFrame) -> DataFrame:
     """History staging bars with ``prevclose`` and the fetch order columns."""
     return _history_rows(history_records(responses))
 
 
-def bulk_rows(responses: DataFrame) -> DataFrame:
+def source_bulk_bars(responses: DataFrame) -> DataFrame:
     """Bulk staging bars with the fetch order columns ``fetched_at`` kept."""
     r = F.col("r")
     return exploded(decoded(responses, "bulk")).select(
@@ -154,10 +154,10 @@ def parse_bulk_feed(responses: DataFrame) -> DataFrame:
     Keyed by the requested exchange (upper-cased), the code exactly as sent and
     the record's own date, which may differ from the day asked for.
     """
-    return bulk_rows(responses).drop("fetched_at")
+    return source_bulk_bars(responses).drop("fetched_at")
 
 
-def split_rows(responses: DataFrame) -> DataFrame:
+def source_splits(responses: DataFrame) -> DataFrame:
     """Split staging rows with the fetch order columns kept."""
     r = F.col("r")
     return exploded(decoded(responses, "splits")).select(
@@ -176,4 +176,4 @@ def split_rows(responses: DataFrame) -> DataFrame:
 
 def parse_split_feed(responses: DataFrame) -> DataFrame:
     """One staging split row per record of every usable split list, ratio as sent."""
-    return split_rows(responses).select("response_id", "pos", "exchange", "symbol", "tradedate", "ratio")
+    return source_splits(responses).select("response_id", "pos", "exchange", "symbol", "tradedate", "ratio")

@@ -140,7 +140,7 @@ def price_bulk_records(stored: DataFrame, recs: DataFrame, *, by_request_date: b
 
 def bulk_records(responses: DataFrame, *, by_request_date: bool = True) -> DataFrame:
     """Usable bulk records as incoming bars with visibility and winning order."""
-    rows = pf.bulk_rows(responses)
+    rows = pf.source_bulk_bars(responses)
     vis = F.struct("request_date") if by_request_date else F.struct("fetched_at", "response_id")
     order = F.struct("request_date", "fetched_at", "response_id", "pos") if by_request_date \
         else F.struct("fetched_at", "response_id", "pos")
@@ -218,7 +218,7 @@ def history_gate(responses: DataFrame) -> DataFrame:
 def history_incoming(responses: DataFrame) -> DataFrame:
     """Bars from history responses that apply: usable and gated by their splits."""
     gate = history_gate(responses).where(F.col("gated")).select("response_id")
-    recs = pf.history_bars(responses).join(gate, "response_id", "left_semi")
+    recs = pf.source_history_bars(responses).join(gate, "response_id", "left_semi")
     winners = last_per_key(
         recs.withColumn("_order", F.struct("fetched_at", "response_id", "pos")),
         schemas.BAR_KEY, F.col("_order"),
@@ -263,11 +263,16 @@ def history_load_failures(responses: DataFrame) -> DataFrame:
 
 def splits_incoming(responses: DataFrame) -> DataFrame:
     """Split rows from usable split lists, last per key in fetch and array order."""
-    rows = pf.split_rows(responses).withColumn("_order", F.struct("fetched_at", "response_id", "pos"))
+    rows = pf.source_splits(responses).withColumn("_order", F.struct("fetched_at", "response_id", "pos"))
     return last_per_key(rows.select(*schemas.SPLITS.fieldNames(), "_order"), schemas.SPLIT_KEY, F.col("_order")) \
         .select(*schemas.SPLITS.fieldNames())
 
 
+def splits_upsert(splits: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``splits`` with incoming split rows (one per key) inserted or replacing stored rows."""
+    return upsert(splits.select(*schemas.SPLITS.fieldNames()), incoming, schemas.SPLIT_KEY)
+
+
 def load_splits_table(splits: DataFrame, responses: DataFrame) -> DataFrame:
     """The splits table with every usable split list merged in."""
-    return upsert(splits.select(*schemas.SPLITS.fieldNames()), splits_incoming(responses), schemas.SPLIT_KEY)
+    return splits_upsert(splits, splits_incoming(responses))

@@ -104,3 +104,19 @@ def test_business_dates(spark):
     from pyspark.sql import functions as F
     got = [[x.isoformat() for x in r[0]] for r in df.select(business_dates(F.col("s"), F.col("e"), F.col("t"))).collect()]
     assert got == [c[3] for c in cases]
+
+
+def test_single_commands_on_key_sets(spark):
+    tickers = _tickers(spark, [("XA", "AAA", "Aaa", "USA", "USD", "Common Stock", "N")])
+    keys = spark.createDataFrame([("XA", "AAA"), ("XA", "ZZZ")], "exchange string, symbol string")
+    tracked = {(r.symbol, r.name, r.track) for r in catalog.ticker_track(tickers, keys).collect()}
+    assert tracked == {("AAA", "Aaa", "Y"), ("ZZZ", None, "Y")}
+    untracked = catalog.ticker_untrack(catalog.ticker_track(tickers, keys), keys.limit(1))
+    assert {(r.symbol, r.name, r.track) for r in untracked.collect()} == {("AAA", "Aaa", "N"), ("ZZZ", None, "Y")}
+    assert catalog.ticker_delete(tickers, keys).count() == 0
+    exchanges = spark.createDataFrame([("XA", "Alpha", None, None, None, "N")], schemas.EXCHANGES)
+    codes = spark.createDataFrame([("XA",), ("xa",)], "exchange string")
+    assert {(r.exchange, r.name, r.track) for r in catalog.exchange_track(exchanges, codes).collect()} == {
+        ("XA", "Alpha", "Y"), ("xa", None, "Y")}
+    assert catalog.exchange_untrack(exchanges, codes.limit(1)).collect()[0].track == "N"
+    assert catalog.exchange_delete(exchanges, codes).count() == 0
