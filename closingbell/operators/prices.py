@@ -276,3 +276,24 @@ def splits_upsert(splits: DataFrame, incoming: DataFrame) -> DataFrame:
 def load_splits_table(splits: DataFrame, responses: DataFrame) -> DataFrame:
     """The splits table with every usable split list merged in."""
     return splits_upsert(splits, splits_incoming(responses))
+
+
+def prevclose_definitions_diff(bars: DataFrame, responses: DataFrame) -> DataFrame:
+    """For daily bars delivered by both feeds, the previous close each load definition gives.
+
+    History: the preceding record's close in the winning history record's body.
+    Bulk: the close on the exchange's previous trading date as seen at the
+    winning bulk record's request date, over every usable bulk response.
+    ``same`` compares the two null-safely.
+    """
+    hist = pf.source_history_bars(responses).where(F.col("freq") == F.lit(schemas.DAILY))
+    hist = last_per_key(
+        hist.withColumn("_order", F.struct("fetched_at", "response_id", "pos")), schemas.BAR_KEY, F.col("_order")
+    ).select(*schemas.BAR_KEY, F.col("prevclose").alias("history_prevclose"))
+    bulk = price_bulk_records(bars, bulk_records(responses, by_request_date=True), by_request_date=True) \
+        .select(*schemas.BAR_KEY, F.col("prevclose").alias("bulk_prevclose"))
+    both = hist.join(bulk, schemas.BAR_KEY, "inner")
+    return both.select(
+        "exchange", "symbol", "tradedate", "history_prevclose", "bulk_prevclose",
+        F.col("history_prevclose").eqNullSafe(F.col("bulk_prevclose")).alias("same"),
+    )

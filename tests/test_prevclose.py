@@ -178,3 +178,12 @@ def test_in_place_loads_rewrite_only_touched_partitions(spark, sf001):
     expected = sorted(loads.load_history(full, read_table(spark, sf001, "splits"), responses)[0].collect())
     after_history = loads.load_history_into(path, read_table(spark, sf001, "splits"), responses)
     assert sorted(after_history.collect()) == expected
+
+
+def test_definitions_diff_shows_where_the_loads_disagree(spark):
+    resp = responses_df(spark, _bulk_responses() + _history_responses())
+    out = {(r.symbol, r.tradedate.isoformat()): (r.history_prevclose, r.bulk_prevclose, r.same)
+           for r in prices.prevclose_definitions_diff(empty(spark, "bars"), resp).collect()}
+    assert out[("BBB", "2024-01-08")] == (20.0, None, False)
+    assert out[("AAA", "2024-01-05")] == (10.0, 10.0, True)
+    assert len(out) == 7
