@@ -11,16 +11,21 @@ functions serve the command line (``python -m closingbell``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closingbell import schemas
 from closingbell.operators import bars as ob
 from closingbell.operators import catalog as oc
 from closingbell.operators import feeds as of
 from closingbell.operators import prices as op
 from closingbell.operators import responses as orr
-from closingbell.plans import loads, requests
+from closingbell.plans import loads, nightly, requests
 from closingbell.plans.backfill import BulkBackfill
 from closingbell.sources import responses as sr
-from closingbell.sources.tables import read_table
+from closingbell.sources.fetch import fetch_payloads
+from closingbell.sources.tables import read_table, save_new_version
+from closingbell.streaming import jobs as sj
+from closingbell.streaming.jobs import read_stream
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,14 +81,12 @@ def orphan_tickers(spark, tables_dir):
 
 def apply_exchange_actions(spark, tables_dir):
     """Replay exchange commands onto the exchange catalog and save the result."""
-    from closingbell.sources.tables import save_new_version
     new = oc.apply_exchange_actions(_t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "catalog_actions"))
     return save_new_version(new, "exchanges")
 
 
 def apply_ticker_actions(spark, tables_dir):
     """Replay ticker commands onto the ticker catalog and save the result."""
-    from closingbell.sources.tables import save_new_version
     new = oc.apply_ticker_actions(_t(spark, tables_dir, "tickers"), _t(spark, tables_dir, "catalog_actions"))
     return save_new_version(new, "tickers")
 
@@ -156,7 +159,6 @@ def prev_day_snapshot(spark, tables_dir, exchange: str = "US", before: str = "20
 
 def prev_trade_dates(spark, tables_dir):
     """Previous stored trading date for every (exchange, day) asked for by bulk responses."""
-    from pyspark.sql import functions as F
     asked = _t(spark, tables_dir, "responses").where(F.col("feed") == "bulk").select(
         F.upper("exchange").alias("exchange"), "request_date"
     )
@@ -283,7 +285,6 @@ def load_history(spark, tables_dir):
 
 def load_history_symbol(spark, tables_dir, exchange: str = "us", symbol: str = "aaaaa"):
     """One symbol's landed history and splits; returns that symbol's rows of the new bars."""
-    from pyspark.sql import functions as F
     chosen = loads.history_responses_for_symbol(_t(spark, tables_dir, "responses"), exchange, symbol)
     new_bars, _, _ = loads.load_history(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"), chosen)
     return new_bars.where(
@@ -311,7 +312,6 @@ def load_bulk(spark, tables_dir, exchange: str = "ALL", start: str | None = None
 
 def bulk_prevclose(spark, tables_dir, exchange: str = "ALL", start: str | None = None, end: str | None = None):
     """Incoming bulk bars with their previous close (the load's staging rows)."""
-    from closingbell import schemas
     bars = _t(spark, tables_dir, "bars")
     selected = loads.select_bulk(_t(spark, tables_dir, "responses"), _t(spark, tables_dir, "exchanges"),
                                  exchange, start, end)
@@ -331,32 +331,27 @@ def bulk_day_by_day(spark, tables_dir, exchange: str = "ALL", start: str | None
 # ---- streams ---------------------------------------------------------------------------
 
 def _stream_source(spark, tables_dir, name):
-    from closingbell.streaming.jobs import read_stream
     return read_stream(spark, tables_dir, name, f"{name}.parquet")
 
 
 def stream_response_validation(spark, tables_dir):
     """Validate landed responses as a stream; returns every response classified."""
-    from closingbell.streaming import jobs as sj
     return sj.stream_response_validation(spark, _stream_source(spark, tables_dir, "responses"))
 
 
 def stream_ticker_actions(spark, tables_dir):
     """Apply ticker commands as a stream; returns the current ticker catalog."""
-    from closingbell.streaming import jobs as sj
     return sj.stream_ticker_actions(spark, _t(spark, tables_dir, "tickers"),
                                     _stream_source(spark, tables_dir, "catalog_actions"))
 
 
 def stream_bulk_load(spark, tables_dir):
     """Apply bulk responses to bars as a stream; returns the bars after the stream."""
-    from closingbell.streaming import jobs as sj
     return sj.stream_bulk_load(spark, _t(spark, tables_dir, "bars"), _stream_source(spark, tables_dir, "responses"))
 
 
 def stream_history_load(spark, tables_dir):
     """Apply landed histories and splits as a stream; returns the bars after the stream."""
-    from closingbell.streaming import jobs as sj
     return sj.stream_history_load(spark, _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"),
                                   _stream_source(spark, tables_dir, "responses"))
 
@@ -373,7 +368,6 @@ def fetch_responses(spark, tables_dir):
     the addresses stay relative and every request lands as a failed fetch, so
     no network is touched.
     """
-    from closingbell.sources.fetch import fetch_payloads
     root = spark.conf.get(VENDOR_ROOT_CONF, "") or ""
     planned = requests.planned_requests(
         _t(spark, tables_dir, "load_calls"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
@@ -384,8 +378,7 @@ def fetch_responses(spark, tables_dir):
 
 def nightly_refresh(spark, tables_dir):
     """Refresh exchanges, tickers of tracked exchanges and the latest landed bulk day."""
-    from closingbell.plans.nightly import nightly_refresh as run
-    return run(spark, _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
+    return nightly.nightly_refresh(spark, _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
                _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "responses"))
 
 

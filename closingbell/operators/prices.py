@@ -23,7 +23,9 @@ from closingbell import schemas
 from closingbell.operators import feeds as pf
 from closingbell.operators.bars import daily, prev_trade_dates
 from closingbell.operators.merge import fits_broadcast, last_per_key, upsert
-from closingbell.sources.responses import of_feeds
+from closingbell.functions.feeds import with_checks
+from closingbell.operators.responses import with_reason
+from closingbell.sources.responses import fetch_order, latest_per, of_feeds
 
 _B = schemas.BARS.fieldNames()
 _PRICES = ["openpx", "closepx", "high", "low", "tottrdqty", "adjclosepx"]
@@ -197,8 +199,6 @@ def history_gate(responses: DataFrame) -> DataFrame:
     splits first on equal fetch times; the last usable flag of a splits
     response before each history response decides.
     """
-    from closingbell.functions.feeds import with_checks
-
     heads = ["response_id", "request_id", "feed", "exchange", "symbol", "request_date", "fetched_at"]
     splits = with_checks(of_feeds(responses, "splits"), "splits").select(
         *heads, F.col("_reason").isNull().alias("ok"), F.lit(0).alias("_kind"))
@@ -243,9 +243,6 @@ def history_load_failures(responses: DataFrame) -> DataFrame:
     history request whose latest response is usable but not gated by a usable
     splits response.
     """
-    from closingbell.operators.responses import with_reason
-    from closingbell.sources.responses import fetch_order, latest_per
-
     landed = responses.where(F.col("feed").isin("history", "splits"))
     latest = latest_per(with_reason(landed), ["request_id"], fetch_order())
     failed = latest.where(~F.col("ok")).select(

@@ -4,9 +4,11 @@ Tables are Parquet. A table path may be a single file or a folder of part files
 (for example one written partitioned by the writers below); both read the same
 way because the schema is always given.
 
-Loads never overwrite the version they read: each write goes to a fresh folder
-under the session's table root, and the caller reads the result back from
-there. Reading back also cuts the lineage of a long load.
+Loads from read-only inputs never overwrite the version they read: each write
+goes to a fresh folder under the session's table root, and the caller reads
+the result back from there, which also cuts the lineage of a long load. A
+partitioned bars table can instead be updated in place, one whole partition
+at a time (``overwrite_partitions``).
 """
 
 from __future__ import annotations
