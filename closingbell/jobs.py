@@ -10,6 +10,8 @@ functions serve the command line (``python -m closingbell``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ from closingbell.streaming import jobs as sj
 from closingbell.streaming.jobs import read_stream
 
 
+_log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
@@ -247,8 +252,16 @@ def history_requests(spark, tables_dir):
 
 
 def bulk_requests(spark, tables_dir):
-    """Bulk load calls expanded into one request per exchange and business date."""
-    return requests.bulk_requests(_t(spark, tables_dir, "load_calls"), _t(spark, tables_dir, "exchanges"))
+    """Bulk load calls expanded into one request per exchange and business date.
+
+    Calls without an exchange give no requests; they are reported as argument
+    errors in the log (``requests.bulk_argument_errors`` lists them).
+    """
+    calls = _t(spark, tables_dir, "load_calls")
+    errors = requests.bulk_argument_errors(calls).select("call_id").limit(20).collect()
+    if errors:
+        _log.warning("bulk calls without an exchange (argument errors): %s", [r.call_id for r in errors])
+    return requests.bulk_requests(calls, _t(spark, tables_dir, "exchanges"))
 
 
 # ---- loads ---------------------------------------------------------------------------
