@@ -56,23 +56,24 @@ def _visible_dates_by_request_date(stored: DataFrame, recs: DataFrame, heads: Da
 def _visible_dates_by_fetch(stored: DataFrame, recs: DataFrame, heads: DataFrame) -> DataFrame:
     """``p`` per head when visibility is by fetch order (responses applied one by one).
 
-    Stored days are answered by a per-exchange timeline; days brought by
-    earlier responses of the same batch are matched pairwise within the
-    exchange, which is bounded by the number of responses per batch.
+    Stored days are answered by a per-exchange timeline. Days brought by
+    earlier responses of the same batch come from a second timeline in fetch
+    order, carrying the set of days seen so far (at most the batch's distinct
+    trading days); each head keeps the latest of them before its request date.
     """
     stored_p = prev_trade_dates(stored, heads.select("exchange", "request_date").distinct()) \
         .withColumnRenamed("prev_date", "p_stored")
-    inc = recs.select("exchange", F.col("_vis").alias("v_vis"), F.col("tradedate").alias("v_day")).distinct().alias("v")
-    h = heads.alias("h")
-    pair = h.join(
-        inc,
-        (F.col("h.exchange") == F.col("v.exchange"))
-        & (F.col("v.v_vis") < F.col("h._vis"))
-        & (F.col("v.v_day") < F.col("h.request_date")),
-        "left",
-    ).groupBy(F.col("h.exchange").alias("exchange"), F.col("h._vis").alias("_vis"),
-              F.col("h.request_date").alias("request_date")).agg(F.max("v.v_day").alias("p_inc"))
-    out = pair.join(stored_p, ["exchange", "request_date"], "left")
+    seen = recs.select("exchange", "_vis", F.col("tradedate").alias("d"), F.lit(1).alias("_kind")).distinct()
+    asks = heads.select("exchange", "_vis", F.lit(None).cast("date").alias("d"), F.lit(0).alias("_kind"),
+                        "request_date")
+    w = Window.partitionBy("exchange").orderBy("_vis", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    line = seen.withColumn("request_date", F.lit(None).cast("date")).unionByName(asks).withColumn(
+        "_days", F.collect_set(F.when(F.col("_kind") == 1, F.col("d"))).over(w))
+    inc = line.where(F.col("_kind") == 0).select(
+        "exchange", "_vis", "request_date",
+        F.array_max(F.filter("_days", lambda d: d < F.col("request_date"))).alias("p_inc"),
+    )
+    out = inc.join(stored_p, ["exchange", "request_date"], "left")
     return out.select("exchange", "_vis", "request_date", F.greatest("p_stored", "p_inc").alias("p"))
 
 
@@ -177,10 +178,12 @@ def touched_split(bars: DataFrame, incoming: DataFrame) -> tuple[DataFrame, Data
     """Stored bars in the (exchange, freq, year) slices ``incoming`` touches, and the rest.
 
     The touched-slice list has at most one row per exchange, frequency and
-    year, a size bounded by the catalog and the calendar, so it is broadcast.
+    year; it is counted and broadcast when it fits, so the stored table is
+    split where it is read, without a shuffle.
     """
     slice_cols = [F.col("exchange"), F.col("freq"), F.year("tradedate").alias("_y")]
-    touched = F.broadcast(incoming.select(*slice_cols).distinct())
+    touched = incoming.select(*slice_cols).distinct()
+    touched = F.broadcast(touched) if fits_broadcast(touched) else touched
     stored = bars.select(*_B, F.year("tradedate").alias("_y"))
     slice_key = ["exchange", "freq", "_y"]
     in_touched = stored.join(touched, slice_key, "left_semi").select(*_B)
