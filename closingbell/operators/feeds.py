@@ -17,14 +17,14 @@ from closingbell.functions import feeds as ff
 from closingbell.sources.responses import of_feeds
 
 
-def decoded(responses: DataFrame, feed: str, *, usable_only: bool = True) -> DataFrame:
+def decoded(responses: DataFrame, feed: str, *, usable_only: bool = True, once: bool = True) -> DataFrame:
     """Responses of ``feed`` (each fetch once) with ``_recs`` and ``_reason`` columns.
 
     With ``usable_only`` the records of failed responses are nulled rather than
     filtered out, so exploding them yields no rows; a filter would be pushed
     below the decoding and decode every body twice.
     """
-    df = ff.with_checks(of_feeds(responses, feed), feed)
+    df = ff.with_checks(of_feeds(responses, feed, once=once), feed)
     if usable_only:
         df = df.withColumn("_recs", F.when(F.col("_reason").isNull(), F.col("_recs")))
     return df
@@ -83,14 +83,14 @@ def parse_ticker_feed(responses: DataFrame) -> DataFrame:
     )
 
 
-def history_records(responses: DataFrame) -> DataFrame:
+def history_records(responses: DataFrame, *, once: bool = True) -> DataFrame:
     """Usable history records with request and fetch columns, before projection.
 
     ``prev_close_text`` is the close of the preceding record of the same body
     in array order; it is read from the array itself, so no shuffle or window
     is needed.
     """
-    df = decoded(responses, "history")
+    df = decoded(responses, "history", once=once)
     closes = F.transform("_recs", lambda rec: rec["close"])
     n = F.size("_recs")
     before = F.when(n > 0, F.concat(F.array(F.lit(None).cast("string")), F.slice(closes, 1, n - 1))) \
@@ -126,15 +126,18 @@ def _history_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def source_history_bars(responses: DataFrame) -> DataFrame:
-    """History staging bars with ``prevclose`` and the fetch order columns."""
-    return _history_rows(history_records(responses))
+def source_history_bars(responses: DataFrame, *, once: bool = True) -> DataFrame:
+    """History staging bars with ``prevclose`` and the fetch order columns.
+
+    ``once=False`` keeps the records of copies landed twice (see ``of_feeds``).
+    """
+    return _history_rows(history_records(responses, once=once))
 
 
-def source_bulk_bars(responses: DataFrame) -> DataFrame:
+def source_bulk_bars(responses: DataFrame, *, once: bool = True) -> DataFrame:
     """Bulk staging bars with the fetch order columns ``fetched_at`` kept."""
     r = F.col("r")
-    return exploded(decoded(responses, "bulk")).select(
+    return exploded(decoded(responses, "bulk", once=once)).select(
         "response_id",
         "request_id",
         "request_date",
@@ -157,10 +160,10 @@ def parse_bulk_feed(responses: DataFrame) -> DataFrame:
     return source_bulk_bars(responses).drop("fetched_at")
 
 
-def source_splits(responses: DataFrame) -> DataFrame:
+def source_splits(responses: DataFrame, *, once: bool = True) -> DataFrame:
     """Split staging rows with the fetch order columns kept."""
     r = F.col("r")
-    return exploded(decoded(responses, "splits")).select(
+    return exploded(decoded(responses, "splits", once=once)).select(
         "response_id",
         F.col("pos").cast("int").alias("pos"),
         F.upper("exchange").alias("exchange"),

@@ -142,8 +142,12 @@ def price_bulk_records(stored: DataFrame, recs: DataFrame, *, by_request_date: b
 
 
 def bulk_records(responses: DataFrame, *, by_request_date: bool = True) -> DataFrame:
-    """Usable bulk records as incoming bars with visibility and winning order."""
-    rows = pf.source_bulk_bars(responses)
+    """Usable bulk records as incoming bars with visibility and winning order.
+
+    Copies landed twice are kept: they repeat a record with the same order, so
+    every maximum taken over the records is unchanged.
+    """
+    rows = pf.source_bulk_bars(responses, once=False)
     vis = F.struct("request_date") if by_request_date else F.struct("fetched_at", "response_id")
     order = F.struct("request_date", "fetched_at", "response_id", "pos") if by_request_date \
         else F.struct("fetched_at", "response_id", "pos")
@@ -203,11 +207,11 @@ def history_gate(responses: DataFrame) -> DataFrame:
     response before each history response decides.
     """
     heads = ["response_id", "request_id", "feed", "exchange", "symbol", "request_date", "fetched_at"]
-    splits = with_checks(of_feeds(responses, "splits"), "splits").select(
-        *heads, F.col("_reason").isNull().alias("ok"), F.lit(0).alias("_kind"))
+    splits = with_checks(of_feeds(responses, "splits", once=False), "splits").select(
+        *heads, F.col("_reason").isNull().alias("ok"), F.lit(0).alias("_kind")).dropDuplicates(["response_id"])
     # history bodies are not decoded here: only usable ones ever yield bars
-    history = of_feeds(responses, "history").select(*heads, F.lit(None).cast("boolean").alias("ok"),
-                                                    F.lit(1).alias("_kind"))
+    history = of_feeds(responses, "history", once=False).select(
+        *heads, F.lit(None).cast("boolean").alias("ok"), F.lit(1).alias("_kind")).dropDuplicates(["response_id"])
 
     line = splits.unionByName(history)
     w = Window.partitionBy("exchange", "symbol", "request_date").orderBy("fetched_at", "_kind", "response_id") \
@@ -221,7 +225,7 @@ def history_gate(responses: DataFrame) -> DataFrame:
 def history_incoming(responses: DataFrame) -> DataFrame:
     """Bars from history responses that apply: usable and gated by their splits."""
     gate = history_gate(responses).where(F.col("gated")).select("response_id")
-    recs = pf.source_history_bars(responses).join(gate, "response_id", "left_semi")
+    recs = pf.source_history_bars(responses, once=False).join(gate, "response_id", "left_semi")
     winners = last_per_key(
         recs.withColumn("_order", F.struct("fetched_at", "response_id", "pos")),
         schemas.BAR_KEY, F.col("_order"),
@@ -263,7 +267,7 @@ def history_load_failures(responses: DataFrame) -> DataFrame:
 
 def splits_incoming(responses: DataFrame) -> DataFrame:
     """Split rows from usable split lists, last per key in fetch and array order."""
-    rows = pf.source_splits(responses).withColumn("_order", F.struct("fetched_at", "response_id", "pos"))
+    rows = pf.source_splits(responses, once=False).withColumn("_order", F.struct("fetched_at", "response_id", "pos"))
     return last_per_key(rows.select(*schemas.SPLITS.fieldNames(), "_order"), schemas.SPLIT_KEY, F.col("_order")) \
         .select(*schemas.SPLITS.fieldNames())
 

@@ -19,9 +19,15 @@ def landed_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def of_feeds(responses: DataFrame, *feeds: str) -> DataFrame:
-    """Responses of the given feeds, each fetch once."""
-    return landed_once(responses.where(F.col("feed").isin(*feeds)))
+def of_feeds(responses: DataFrame, *feeds: str, once: bool = True) -> DataFrame:
+    """Responses of the given feeds, each fetch once.
+
+    ``once=False`` keeps copies landed twice: for readers that only keep the
+    greatest version of each key, where an exact copy can never change the
+    result, this saves shuffling every body by its id.
+    """
+    chosen = responses.where(F.col("feed").isin(*feeds))
+    return landed_once(chosen) if once else chosen
 
 
 def fetch_order(*cols: str) -> Column:
