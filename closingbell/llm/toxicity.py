@@ -64,14 +64,15 @@ def fit(
     weights = np.zeros(1 << bits)
     if not 0 < positive.sum() < len(labels):
         return ToxicityModel(ngram, weights, float(np.log(share / (1 - share))))
-    flat = np.concatenate(features)
-    row = np.repeat(np.arange(len(labels)), [len(f) for f in features])
-    toxic = np.bincount(flat[positive[row]], minlength=1 << bits) + 1.0
-    clean = np.bincount(flat[~positive[row]], minlength=1 << bits) + 1.0
+    toxic, clean = np.ones(1 << bits), np.ones(1 << bits)
+    for own, is_toxic in zip(features, positive.tolist(), strict=True):
+        (toxic if is_toxic else clean)[own] += 1
     ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
     # n-grams whose ratio could well be chance are left out: they would only slow down scoring
-    used = (np.abs(ratio) > certainty * np.sqrt(1 / toxic + 1 / clean))[flat]
-    flat, row = flat[used], row[used]
+    telling = np.abs(ratio) > certainty * np.sqrt(1 / toxic + 1 / clean)
+    features = [own[telling[own]] for own in features]
+    flat = np.concatenate(features)
+    row = np.repeat(np.arange(len(labels)), [len(f) for f in features])
     names, column = np.unique(flat, return_inverse=True)
     value = ratio[flat]
     target = positive.astype(float)
@@ -92,7 +93,7 @@ def fit(
     return ToxicityModel(ngram, weights, float(bias))
 
 
-def learn(docs: DataFrame, labels: DataFrame, ngram: int = 5, bits: int = 20, max_rows: int = 8000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, ngram: int = 5, bits: int = 20, max_rows: int = 6000) -> ToxicityModel:
     """Learn from labelled documents that are not held out, ``max_rows`` of them at most.
 
     With more, those with the smallest hashed ids are taken, so the sample is spread over the
@@ -111,7 +112,7 @@ def learn(docs: DataFrame, labels: DataFrame, ngram: int = 5, bits: int = 20, ma
 
     sample = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(F.broadcast(rows), "doc_id")
     got = sample.select(F.col("_label").cast("int"), "text").mapInArrow(features, "label int, features binary").collect()
-    return fit([np.frombuffer(r["features"], "<i4").astype(np.int64) for r in got], np.array([r["label"] for r in got], int), ngram, bits)
+    return fit([np.frombuffer(r["features"], "<i4") for r in got], np.array([r["label"] for r in got], int), ngram, bits)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
