@@ -33,7 +33,7 @@ def small(df: DataFrame, width: int = 64) -> DataFrame:
     return F.broadcast(df) if df.count() * width <= BROADCAST_BYTES else df
 
 
-def slices(texts: Sequence[str | bytes | None], size: int = 2 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: Sequence[str | bytes | None], size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``size`` characters each, so that array work stays in bounded memory."""
     start = total = 0
     for i, text in enumerate(texts):

@@ -69,7 +69,7 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> dict[int, tuple[lis
     return placed
 
 
-def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 1_000_000) -> Callable[[list[str | None]], Iterator[bytes]]:
+def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 300_000) -> Callable[[list[str | None]], Iterator[bytes]]:
     """Token ids of whole texts, as little-endian 32-bit integers that end with ``end_id``.
 
     For tokenizers whose tokens never cross a space or a line feed, nor join a letter with the comma

@@ -191,7 +191,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
 
-def whole_files(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.Table]:
+def whole_files(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.Table]:
     """Tables of about ``size`` bytes from batches sorted by ``file``, never cutting through a file."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

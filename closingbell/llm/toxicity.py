@@ -93,7 +93,7 @@ def fit(
     return ToxicityModel(ngram, weights, float(bias))
 
 
-def learn(docs: DataFrame, labels: DataFrame, ngram: int = 5, bits: int = 20, max_rows: int = 6000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, ngram: int = 5, bits: int = 20, max_rows: int = 4000) -> ToxicityModel:
     """Learn from labelled documents that are not held out, ``max_rows`` of them at most.
 
     With more, those with the smallest hashed ids are taken, so the sample is spread over the
