@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import ctypes
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+BATCH_BYTES = 2 << 20
 # The most that a broadcast may hold, by its counted rows and their width.
 BROADCAST_BYTES = 64 << 20
 
@@ -45,6 +47,30 @@ def slices(texts: Sequence[str | bytes | None], size: int = 1 << 19) -> Iterator
         yield start, len(texts)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on between tasks and share an executor's limit."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``rows.mapInArrow`` with batches of at most ``BATCH_BYTES``, but one row at least, however long the texts."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, len(batch) * BATCH_BYTES // max(1, batch.nbytes))
+            for start in range(0, len(batch), step):
+                yield batch.slice(start, step)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(parts(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 class Forest:
     """Sets of the numbers below ``n`` that are joined pair by pair."""
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import held_out, slices
+from closingbell.llm.common import held_out, release_memory, slices
 
 BLOCK = 1024
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -166,6 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 best = bits.argmin(axis=0)
                 lang[own] = np.array(model.languages, object)[best]
                 score[own] = 1 / vote.sum(axis=0)
+        release_memory()
         return pd.DataFrame({"lang": lang, "score": score})
 
     found = docs.withColumn("_lang", predict(F.col("text").cast("string")))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import Forest, connected_components, met_in_blocks, slices, small, sorted_groups
+from closingbell.llm.common import Forest, connected_components, map_batches, met_in_blocks, slices, small, sorted_groups
 from closingbell.sources.tables import stage
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -129,7 +129,7 @@ def _sketches(docs: DataFrame, how: NearDuplicates) -> DataFrame:
                     ["doc_id", "n_shingles", "set_id", "signature"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
         sketch, "doc_id long, n_shingles long, set_id binary, signature binary"
     )
 
@@ -142,7 +142,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                 sets = [s.view(np.int64) for s in shingle_sets(texts[lo:hi], words)]
                 yield pa.RecordBatch.from_arrays([batch["id"][lo:hi], pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return docs.mapInArrow(shingles, "id long, shingles array<long>")
+    return map_batches(docs, shingles, "id long, shingles array<long>")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, how: NearDuplicates, name: str) -> DataFrame:
@@ -200,7 +200,7 @@ def _links_between(members: DataFrame, docs: DataFrame, how: NearDuplicates, blo
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     keys = ["bucket", "i", "j"]
-    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(join, "a long, b long").distinct()
+    return map_batches(cells.repartition(*keys).sortWithinPartitions(*keys), join, "a long, b long").distinct()
 
 
 def links_between(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closingbell.llm.common import map_batches
 from closingbell.sources.tables import stage
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, nth long"
@@ -121,7 +122,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -155,4 +156,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             )
 
     fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return ranked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "rank").mapInArrow(locate, fields)
+    return map_batches(ranked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "rank"), locate, fields)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import small
+from closingbell.llm.common import map_batches, small
 from closingbell.sources.tables import stage
 
 MARKUP = re.compile(
@@ -188,7 +188,7 @@ def host_templates(pages: DataFrame, least_pages: int = 8) -> DataFrame:
             types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "token", "part", "times", "is_text"])
 
-    seen = pages.mapInArrow(occurrences, "host string, token long, part long, times long, is_text boolean")
+    seen = map_batches(pages, occurrences, "host string, token long, part long, times long, is_text boolean")
     vectors = stage(
         seen.groupBy("host", "token")
         .agg(F.bit_xor("part").alias("vector"), F.count("*").alias("pages"), F.sum("times").alias("times"), F.max("is_text").alias("is_text"))
@@ -213,7 +213,7 @@ def host_templates(pages: DataFrame, least_pages: int = 8) -> DataFrame:
             types = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "class", "order", "gap"])
 
-    shaped = pages.select("host", "html").join(small(classes, 2000), "host").mapInArrow(shapes, "host string, class long, order long, gap long")
+    shaped = map_batches(pages.select("host", "html").join(small(classes, 2000), "host"), shapes, "host string, class long, order long, gap long")
     one = (F.min("order") == F.max("order")) & (F.min("gap") == F.max("gap"))
     valid = shaped.groupBy("host", "class").agg(one.alias("valid")).where("valid")
     text = classes.select("host", F.explode("tokens").alias("t")).select("host", "t.*").where("is_text")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import Forest, connected_components, met_in_blocks, sorted_groups
+from closingbell.llm.common import Forest, connected_components, map_batches, met_in_blocks, sorted_groups
 from closingbell.llm.vectors import unit_rows, usable
 from closingbell.sources.tables import stage
 
@@ -77,8 +77,8 @@ def near_vectors(
                 rows, ids, last = rows[-window:], ids[-window:], value
 
     kind = vectors.schema[column].dataType.simpleString()
-    sorted_rows = classes.mapInArrow(hashed, f"pass int, place long, id long, vector {kind}").repartitionByRange("pass", "place", "id").sortWithinPartitions("pass", "place", "id")
-    found = connected_components(sorted_rows.mapInArrow(compared, "a long, b long"), "vector-components")
+    sorted_rows = map_batches(classes, hashed, f"pass int, place long, id long, vector {kind}").repartitionByRange("pass", "place", "id").sortWithinPartitions("pass", "place", "id")
+    found = connected_components(map_batches(sorted_rows, compared, "a long, b long"), "vector-components")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["component", "i", "j"]):
@@ -97,7 +97,7 @@ def near_vectors(
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     cells = met_in_blocks(members.join(sizes, "component"), "component", F.col("size"), block)
     keys = ["component", "i", "j"]
-    linked = cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("others"))
+    linked = map_batches(cells.repartition(*keys).sortWithinPartitions(*keys), counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("others"))
     named = classes.join(linked, "id", "left").join(found, "id", "left").select("vector", "copies", "others", F.coalesce("component", "id").alias("component"))
     each = usable_rows.join(named, "vector").select(F.col("id").alias("_id"), "component", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"))
     component = F.coalesce("component", key)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import sorted_groups
+from closingbell.llm.common import map_batches, sorted_groups
 from closingbell.llm.vectors import unit_rows, usable
 
 
@@ -119,6 +119,6 @@ def nearest(
             near, score = (np.concatenate([f[n] for f in found]) if found else np.zeros(0) for n in (1, 2))
             yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(near, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"])
 
-    found = cells.repartition("i", "j").sortWithinPartitions("i", "j").mapInArrow(answer, "query_id long, vec_id long, score double")
+    found = map_batches(cells.repartition("i", "j").sortWithinPartitions("i", "j"), answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

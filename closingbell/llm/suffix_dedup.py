@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import slices, small
+from closingbell.llm.common import map_batches, slices, small
 from closingbell.llm.suffix_array import suffix_array
 from closingbell.sources.tables import stage
 
@@ -167,7 +167,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                     ["file", "doc_id", "first", "last", "times"],
                 )
 
-    filed = stage(texts.mapInArrow(file, "file long, doc_id long, first int, last int, times int"), "repeats-files")
+    filed = stage(map_batches(texts, file, "file long, doc_id long, first int, last int, times int"), "repeats-files")
     shared = filed.groupBy("file").agg(F.sum("times").alias("n")).where("n > 1").select("file")
     runs = filed.drop("times").join(shared, "file").groupBy("doc_id").agg(F.collect_list(F.struct("file", "first", "last")).alias("runs"))
     runs = stage(runs, "repeats-runs")
@@ -187,7 +187,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             columns = list(zip(*spans, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "lo", "hi"])
 
-    spans = strings.repartition("file").sortWithinPartitions("file").mapInArrow(compare, "doc_id long, lo long, hi long")
+    spans = map_batches(strings.repartition("file").sortWithinPartitions("file"), compare, "doc_id long, lo long, hi long")
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
 

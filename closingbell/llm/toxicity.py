@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import held_out, slices
+from closingbell.llm.common import held_out, map_batches, release_memory, slices
 
 
 @dataclass(frozen=True)
@@ -111,8 +111,10 @@ def learn(docs: DataFrame, labels: DataFrame, ngram: int = 5, bits: int = 20, ma
             yield pa.RecordBatch.from_arrays([batch["_label"], pa.array(found, pa.binary())], ["label", "features"])
 
     sample = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(F.broadcast(rows), "doc_id")
-    got = sample.select(F.col("_label").cast("int"), "text").mapInArrow(features, "label int, features binary").collect()
-    return fit([np.frombuffer(r["features"], "<i4") for r in got], np.array([r["label"] for r in got], int), ngram, bits)
+    got = map_batches(sample.select(F.col("_label").cast("int"), "text"), features, "label int, features binary").collect()
+    model = fit([np.frombuffer(r["features"], "<i4") for r in got], np.array([r["label"] for r in got], int), ngram, bits)
+    release_memory()
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,6 +138,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             telling = weights[features] != 0
             features, text = _distinct(features[telling], text[telling], bits)
             out[lo:hi] += np.bincount(text, weights[features], hi - lo)
+        release_memory()
         return pd.Series(1 / (1 + np.exp(-np.clip(out, -500, 500))))
 
     return docs.withColumn("toxicity", toxicity(F.col("text").cast("string")))
