@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closingbell.sources.tables import stage
 
@@ -55,7 +56,7 @@ def release_memory() -> None:
         trim(0)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow`` with batches of at most ``BATCH_BYTES``, but one row at least, however long the texts."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +72,18 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
     return rows.mapInArrow(run, schema)
 
 
+def add_columns(rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence[pa.Array]], fields: str) -> DataFrame:
+    """``rows`` with the columns ``fields`` that ``function`` computes from each batch, replacing any of those names."""
+    new = StructType.fromDDL(fields)
+    rows = rows.drop(*new.fieldNames())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, *function(batch)], [*batch.schema.names, *new.fieldNames()])
+
+    return map_batches(rows, run, StructType([*rows.schema.fields, *new.fields]))
+
+
 class Forest:
     """Sets of the numbers below ``n`` that are joined pair by pair."""
 

@@ -12,10 +12,11 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import held_out, release_memory, slices
+from closingbell.llm.common import add_columns, held_out, slices
 
 BLOCK = 1024
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -151,23 +152,15 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        model = shared.value
+    def predict(batch: pa.RecordBatch) -> list[pa.Array]:
+        model, texts = shared.value, batch["text"].to_pylist()
         lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
-        values = texts.tolist()
-        for lo, hi in slices(values):
-            own = [i for i in range(lo, hi) if model and values[i] and any(map(str.isalpha, values[i]))]
+        for lo, hi in slices(texts):
+            own = [i for i in range(lo, hi) if model and texts[i] and any(map(str.isalpha, texts[i]))]
             if own:
-                bits = phrases([values[i] for i in own], model) * model.cost[:, None]
-                vote = (bits.min(axis=0) / bits) ** 10
-                best = bits.argmin(axis=0)
-                lang[own] = np.array(model.languages, object)[best]
-                score[own] = 1 / vote.sum(axis=0)
-        release_memory()
-        return pd.DataFrame({"lang": lang, "score": score})
-
-    found = docs.withColumn("_lang", predict(F.col("text").cast("string")))
-    return found.withColumns({"lang_pred": F.col("_lang.lang"), "lang_score": F.col("_lang.score")}).drop("_lang")
+                bits = phrases([texts[i] for i in own], model) * model.cost[:, None]
+                lang[own] = np.array(model.languages, object)[bits.argmin(axis=0)]
+                score[own] = 1 / ((bits.min(axis=0) / bits) ** 10).sum(axis=0)
+        return [pa.array(lang, pa.string()), pa.array(score)]
+
+    return add_columns(docs, predict, "lang_pred string, lang_score double")

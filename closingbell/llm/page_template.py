@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import map_batches, small
+from closingbell.llm.common import add_columns, map_batches, small
 from closingbell.sources.tables import stage
 
 MARKUP = re.compile(
@@ -230,11 +230,9 @@ def extract(pages: DataFrame, least_pages: int = 8) -> DataFrame:
     rows = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string"))
     templates = stage(host_templates(rows.select("page_id", "host", "html"), least_pages), "page-templates")
 
-    @F.pandas_udf("string")
-    def text(html, template):
-        import pandas as pd
+    def text(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)
+        return [pa.array([main_text(read_page(html), frozenset(template or ())) for html, template in found], pa.string())]
 
-        return pd.Series([main_text(read_page(h), frozenset(() if t is None else t.tolist())) for h, t in zip(html, template, strict=True)], dtype=object)
-
-    found = rows.join(small(templates, 500), "host", "left").select("page_id", "url", text("html", "template").alias("text"))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    found = add_columns(rows.join(small(templates, 500), "host", "left"), text, "text string")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

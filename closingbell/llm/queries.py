@@ -82,9 +82,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id",
         size.alias("n_bytes"),
-        (size - F.octet_length("kept_bytes")).alias("n_removed"),
+        (size - F.octet_length("kept")).alias("n_removed"),
         F.col("removed_runs").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import map_batches, slices, small
+from closingbell.llm.common import add_columns, map_batches, slices, small
 from closingbell.llm.suffix_array import suffix_array
 from closingbell.sources.tables import stage
 
@@ -215,22 +215,22 @@ def _width(rows: DataFrame, lists: str) -> int:
     return 32 + 24 * int(rows.agg(F.coalesce(F.avg(F.size(lists)), F.lit(0.0))).first()[0])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` with ``kept_bytes``, the text's UTF-8 bytes that no repeated passage covers, and ``removed_runs``.
+def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
+    """``docs`` with ``kept``, what is left of the text without repeated passages, and ``removed_runs``.
 
-    All copies of a passage go, the first one too; copies may lie in one document and overlap.
-    A null text is empty. Columns of ``docs`` with those two names are replaced.
+    ``kept`` has the remaining UTF-8 bytes or, with ``as_text``, a string in which characters cut in
+    two are gone whole. All copies of a passage go, the first one too; copies may lie in one document
+    and overlap. A null text is empty. Columns of ``docs`` with those two names are replaced.
     """
     spans = stage(repeated_spans(docs, length), "repeats-spans").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
 
-    @F.pandas_udf("kept binary, runs int")
-    def cut(data, found):
-        import pandas as pd
+    def cut(batch: pa.RecordBatch) -> list[pa.Array]:
+        kept, runs = [], []
+        for text, found in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist(), strict=True):
+            data, n = cut_out((text or "").encode(), [(x["lo"], x["hi"]) for x in found or ()])
+            kept.append(data.decode("utf-8", "ignore") if as_text else data)
+            runs.append(n)
+        return [pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(runs, pa.int64())]
 
-        rows = [(d, 0) if s is None else cut_out(d, [(x["lo"], x["hi"]) for x in s]) for d, s in zip(data, found, strict=True)]
-        return pd.DataFrame(rows, columns=["kept", "runs"])
-
-    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    joined = docs.join(small(spans, _width(spans, "_spans")), F.col("doc_id") == F.col("_id"), "left").withColumn("_cut", cut(data, "_spans"))
-    columns = [c for c in docs.columns if c not in ("kept_bytes", "removed_runs")]
-    return joined.select(*columns, F.col("_cut.kept").alias("kept_bytes"), F.col("_cut.runs").cast("long").alias("removed_runs"))
+    joined = docs.join(small(spans, _width(spans, "_spans")), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    return add_columns(joined, cut, f"kept {'string' if as_text else 'binary'}, removed_runs long").drop("_spans")

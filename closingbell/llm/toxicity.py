@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import held_out, map_batches, release_memory, slices
+from closingbell.llm.common import add_columns, held_out, map_batches, release_memory, slices
 
 
 @dataclass(frozen=True)
@@ -122,23 +122,18 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null text is scored as an empty one. A column of that name in ``docs`` is replaced.
     """
-    bits = int(np.log2(len(model.weights)))
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.weights.astype(np.float32), model.bias))
-
-    @F.pandas_udf("double")
-    def toxicity(texts):
-        import pandas as pd
+    bits, ngram = int(np.log2(len(model.weights))), model.ngram
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights.astype(np.float32), model.bias))
 
+    def toxicity(batch: pa.RecordBatch) -> list[pa.Array]:
         weights, bias = shared.value
+        texts = batch["text"].to_pylist()
         out = np.full(len(texts), float(bias))
-        values = texts.tolist()
-        for lo, hi in slices(values):
-            features, text = ngrams(values[lo:hi], model.ngram, bits)
+        for lo, hi in slices(texts):
+            features, text = ngrams(texts[lo:hi], ngram, bits)
             telling = weights[features] != 0
             features, text = _distinct(features[telling], text[telling], bits)
             out[lo:hi] += np.bincount(text, weights[features], hi - lo)
-        release_memory()
-        return pd.Series(1 / (1 + np.exp(-np.clip(out, -500, 500))))
+        return [pa.array(1 / (1 + np.exp(-np.clip(out, -500, 500))))]
 
-    return docs.withColumn("toxicity", toxicity(F.col("text").cast("string")))
+    return add_columns(docs, toxicity, "toxicity double")

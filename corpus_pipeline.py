@@ -32,14 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes that occur more than once; characters cut in two go whole."""
-    cut = suffix_dedup.remove_repeats(docs)
-    kept = F.when(F.col("removed_runs") > 0, _decoded("kept_bytes")).otherwise(F.col("text"))
-    return cut.withColumn("text", kept).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
-
-
-@F.pandas_udf("string")
-def _decoded(data):
-    return data.map(lambda b: b.decode("utf-8", "ignore"))
+    cut = suffix_dedup.remove_repeats(docs, as_text=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept"))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
