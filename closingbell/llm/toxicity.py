@@ -55,7 +55,7 @@ def fit(
 ) -> ToxicityModel:
     """Fit the scaled logistic regression to texts given as arrays of distinct features.
 
-    Only features whose log-count ratio lies ``certainty`` standard errors from 0 take part.
+    Only features whose shares of toxic and clean texts differ by ``certainty`` standard errors take part.
 
     With no text, or with texts of one label only, every score is that label's smoothed share.
     """
@@ -68,8 +68,11 @@ def fit(
     for own, is_toxic in zip(features, positive.tolist(), strict=True):
         (toxic if is_toxic else clean)[own] += 1
     ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
-    # n-grams whose ratio could well be chance are left out: they would only slow down scoring
-    telling = np.abs(ratio) > certainty * np.sqrt(1 / toxic + 1 / clean)
+    # n-grams about as common in both kinds of text are left out: they would only slow down scoring
+    n_toxic, n_clean = positive.sum(), (~positive).sum()
+    common = (toxic + clean - 2) / len(labels)
+    error = np.sqrt(common * (1 - common) * (1 / n_toxic + 1 / n_clean)) + 1e-12
+    telling = np.abs((toxic - 1) / n_toxic - (clean - 1) / n_clean) > certainty * error
     features = [own[telling[own]] for own in features]
     flat = np.concatenate(features)
     row = np.repeat(np.arange(len(labels)), [len(f) for f in features])
