@@ -68,22 +68,28 @@ def records(feed: str, body: Column) -> Column:
     return F.from_json(body, record_schema(feed))
 
 
+def is_one_array(body: Column) -> Column:
+    """True when the whole body is one JSON array, with nothing after it.
+
+    Spark's parsers stop at the end of the first value. Wrapped in an object, a body with more
+    behind its array fails to parse; wrapped in an array, one that closes too often or holds
+    several values does not have exactly one element.
+    """
+    t = trimmed(body)
+    strict = {"allowSingleQuotes": "false"}
+    within = F.from_json(F.concat(F.lit('{"r":'), t, F.lit("}")), "r array<string>", strict)["r"]
+    alone = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<array<string>>", strict)
+    return F.coalesce(t.startswith("[") & t.endswith("]") & within.isNotNull() & (F.size(alone) == 1), F.lit(False))
+
+
 def array_length(body: Column) -> Column:
     """Length of the body's array, or null if the body is not one complete array."""
-    t = trimmed(body)
-    return F.when(t.endswith("]"), F.json_array_length(t))
+    return F.when(is_one_array(body), F.json_array_length(trimmed(body)))
 
 
 def is_array(body: Column, recs: Column) -> Column:
-    """True when the body is one complete JSON array.
-
-    ``recs`` is the decoded body; a body that decodes is an array when it is
-    bracketed, and one that does not (elements that are not objects) is
-    checked with a second, cheaper parse.
-    """
-    t = trimmed(body)
-    bracketed = t.startswith("[") & t.endswith("]")
-    return F.coalesce(bracketed & (recs.isNotNull() | F.json_array_length(t).isNotNull()), F.lit(False))
+    """True when the body is one complete JSON array, whatever its elements; ``recs`` is the decoded body."""
+    return is_one_array(body) & (recs.isNotNull() | F.json_array_length(trimmed(body)).isNotNull())
 
 
 def to_date(text: Column) -> Column:

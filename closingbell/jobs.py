@@ -24,8 +24,8 @@ from closingbell.operators import responses as orr
 from closingbell.plans import loads, nightly, requests
 from closingbell.plans.backfill import BulkBackfill
 from closingbell.sources import responses as sr
-from closingbell.sources.fetch import fetch_payloads
-from closingbell.sources.tables import read_table, save_new_version
+from closingbell.sources.fetch import fetch_payloads, land
+from closingbell.sources.tables import is_folder, new_version_path, read_table, save_new_version, table_path
 from closingbell.streaming import jobs as sj
 from closingbell.streaming.jobs import read_stream
 
@@ -254,13 +254,15 @@ def history_requests(spark, tables_dir):
 def bulk_requests(spark, tables_dir):
     """Bulk load calls expanded into one request per exchange and business date.
 
-    Calls without an exchange give no requests; they are reported as argument
-    errors in the log (``requests.bulk_argument_errors`` lists them).
+    Calls without an exchange give no requests; all of them are written as rows to a
+    table of argument errors, whose path the log names.
     """
     calls = _t(spark, tables_dir, "load_calls")
-    errors = requests.bulk_argument_errors(calls).select("call_id").limit(20).collect()
+    path = new_version_path(spark, "bulk_argument_errors")
+    requests.bulk_argument_errors(calls).write.parquet(path)
+    errors = spark.read.parquet(path).count()
     if errors:
-        _log.warning("bulk calls without an exchange (argument errors): %s", [r.call_id for r in errors])
+        _log.warning("%d bulk calls without an exchange (argument errors), listed in %s", errors, path)
     return requests.bulk_requests(calls, _t(spark, tables_dir, "exchanges"))
 
 
@@ -344,6 +346,10 @@ def bulk_day_by_day(spark, tables_dir, exchange: str = "ALL", start: str | None
 # ---- streams ---------------------------------------------------------------------------
 
 def _stream_source(spark, tables_dir, name):
+    """The table as a stream of files, whether it is a folder of part files or a single file."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path, name)
     return read_stream(spark, tables_dir, name, f"{name}.parquet")
 
 
@@ -386,7 +392,7 @@ def fetch_responses(spark, tables_dir):
         _t(spark, tables_dir, "load_calls"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
         root,
     )
-    return fetch_payloads(planned)
+    return land(fetch_payloads(planned), new_version_path(spark, "responses"))
 
 
 def nightly_refresh(spark, tables_dir):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closingbell.plans import loads
 from closingbell.plans.requests import planned_requests
+from closingbell.sources.tables import stage
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -26,10 +27,11 @@ def nightly_refresh(spark: SparkSession, exchanges: DataFrame, tickers: DataFram
     it; a failed bulk day writes nothing, as in every bulk load.
     """
     report = []
+    # the refresh resets tracking, so the exchanges tracked before it are the ones to load
     new_exchanges = loads.load_exchanges(exchanges, responses)
     report.append(("exchanges", "ok", None, new_exchanges.count()))
     try:
-        new_tickers = loads.load_tickers_tracked(tickers, new_exchanges, responses)
+        new_tickers = loads.load_tickers_tracked(tickers, exchanges, responses)
         report.append(("tickers", "ok", None, new_tickers.count()))
     except loads.LoadRejected as exc:
         report.append(("tickers", "rejected", str(exc), None))
@@ -41,13 +43,14 @@ def nightly_refresh(spark: SparkSession, exchanges: DataFrame, tickers: DataFram
             "call_id bigint, called_at timestamp, route string, exchange string, symbol string, "
             "from_date date, to_date date, freq string, today date",
         )
-        fresh = fetcher(planned_requests(calls, new_exchanges, tickers, vendor_root))
+        # landed once: each later read would fetch again
+        fresh = stage(fetcher(planned_requests(calls, exchanges, tickers, vendor_root)), "fetched")
         responses = responses.unionByName(fresh)
     if day is None:
         report.append(("bulk", "skipped", "no bulk day landed", None))
     else:
         try:
-            new_bars = loads.load_bulk(bars, new_exchanges, responses, "ALL", day, day)
+            new_bars = loads.load_bulk(bars, exchanges, responses, "ALL", day, day)
             report.append(("bulk", "ok", day.isoformat(), new_bars.count()))
         except loads.LoadRejected as exc:
             report.append(("bulk", "rejected", str(exc), None))
