@@ -10,10 +10,12 @@ rank among the pieces of the same length.
 from __future__ import annotations
 
 import heapq
+import os
 import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,13 +72,16 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> dict[int, tuple[lis
     return placed
 
 
-def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 300_000) -> Callable[[list[str | None]], Iterator[bytes]]:
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 200_000) -> Callable[[list[str | None]], Iterator[bytes]]:
     """Token ids of whole texts, as little-endian 32-bit integers that end with ``end_id``.
 
     For tokenizers whose tokens never cross a space or a line feed, nor join a letter with the comma
     or full stop after it: each word between them is encoded once and remembered, which is
-    several times faster than encoding running text.
+    several times faster than encoding running text. A Python worker keeps its encoder, and so the
+    words it remembers, for its next tasks.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
