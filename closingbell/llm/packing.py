@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -72,35 +73,54 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> dict[int, tuple[lis
     return placed
 
 
+PUNCTUATION = "!#$%&,.:;?"
+BEYOND_LATIN = re.compile("[^\\x00-\\u02ff]")
+PLAIN_WORD = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+
+
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 200_000) -> Callable[[list[str | None]], Iterator[bytes]]:
+def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 300_000) -> Callable[[list[str | None]], Iterator[bytes]]:
     """Token ids of whole texts, as little-endian 32-bit integers that end with ``end_id``.
 
-    For tokenizers whose tokens never cross a space or a line feed, nor join a letter with the comma
-    or full stop after it: each word between them is encoded once and remembered, which is
-    several times faster than encoding running text. A Python worker keeps its encoder, and so the
-    words it remembers, for its next tasks.
+    For byte-level tokenizers that ignore case and white space, keep the letters of a word together and
+    never join them with the punctuation after it: each word is encoded once and remembered, which is several times faster than encoding running
+    text. A Python worker keeps its encoder, and so the ``remembered`` words that it met last and as
+    many before them, for its next tasks.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    model = tokenizer.model
+    in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     end = np.uint32(end_id).tobytes()
     known: dict[str, bytes] = {}
-    word_end = re.compile(r"(?<=[a-z])([,.])(?=[ \n])")
+    older: dict[str, bytes] = {}
+
+    def ids(word: str) -> bytes:
+        if PLAIN_WORD.fullmatch(word):  # nothing to normalise or to split
+            tokens = [t.id for t in model.tokenize(word if word.isascii() else in_bytes.pre_tokenize_str(word)[0][0])]
+        else:
+            stem = word.rstrip(PUNCTUATION)
+            if stem != word and PLAIN_WORD.fullmatch(stem):
+                mark = word[len(stem) :]
+                if mark not in known:
+                    known[mark] = ids(mark)
+                return (known.get(stem) or older.get(stem) or ids(stem)) + known[mark]
+            tokens = tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(tokens)}I", *tokens)
 
     def encode(texts: list[str | None]) -> Iterator[bytes]:
+        nonlocal known, older
         for text in texts:
-            words = word_end.sub(r" \1", text or "").replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in known})
-            if new:
-                if len(known) > remembered:
-                    known.clear()
-                    new = list(set(words))
-                known.update(
-                    (w, np.array(e.ids, dtype="<u4").tobytes())
-                    for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)
-                )
+            text = text or ""
+            if not BEYOND_LATIN.search(text):  # there, lower case and composed letters do not affect each other
+                text = text.lower()
+            words = text.replace("\n", " ").split(" ")
+            if len(known) > remembered:
+                known, older = {}, known
+            for word in set(words).difference(known):
+                known[word] = older[word] if word in older else ids(word)
             yield b"".join(map(known.__getitem__, words)) + end
 
     return encode
