@@ -96,6 +96,18 @@ def apply_ticker_actions(spark, tables_dir):
     return save_new_version(new, "tickers")
 
 
+def exchange_command(spark, tables_dir, route: str = "exchange/track", exchange: str = "US"):
+    """Track, untrack or delete one exchange, save the catalog and return the exchange's row."""
+    new = save_new_version(oc.command(_t(spark, tables_dir, "exchanges"), route, exchange=exchange), "exchanges")
+    return new.where(F.col("exchange") == F.lit(exchange))
+
+
+def ticker_command(spark, tables_dir, route: str = "ticker/track", exchange: str = "US", symbol: str = "AAAAA"):
+    """Track, untrack or delete one ticker, save the catalog and return the ticker's row."""
+    new = save_new_version(oc.command(_t(spark, tables_dir, "tickers"), route, exchange=exchange, symbol=symbol), "tickers")
+    return new.where((F.col("exchange") == F.lit(exchange)) & (F.col("symbol") == F.lit(symbol)))
+
+
 # ---- bars reports --------------------------------------------------------------
 
 def bars_count(spark, tables_dir):
@@ -157,6 +169,21 @@ def stale_tracked_symbols(spark, tables_dir):
     )
 
 
+def repair_prevclose(spark, tables_dir):
+    """Rewrite every previous close from the bar before it; returns the new bars."""
+    return save_new_version(ob.repair_prevclose(_t(spark, tables_dir, "bars")), "bars")
+
+
+def resample_bars(spark, tables_dir):
+    """Weekly and monthly bars built from the stored daily bars."""
+    return ob.resample_bars(_t(spark, tables_dir, "bars"))
+
+
+def split_adjusted_closes(spark, tables_dir):
+    """Closes adjusted by the stored splits, beside the vendor's adjusted closes."""
+    return ob.split_adjusted_closes(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"))
+
+
 def prev_day_snapshot(spark, tables_dir, exchange: str = "US", before: str = "2024-07-01"):
     """All daily bars of ``exchange`` on its last trading date before ``before``."""
     return ob.prev_day_snapshot(_t(spark, tables_dir, "bars"), exchange, before)
@@ -278,6 +305,11 @@ def load_tickers(spark, tables_dir):
     return loads.load_tickers(_t(spark, tables_dir, "tickers"), _t(spark, tables_dir, "responses"))
 
 
+def load_tickers_exchange(spark, tables_dir, exchange: str = "US"):
+    """Refresh the tickers of one exchange; returns its eligible tickers."""
+    return loads.load_tickers_exchange(_t(spark, tables_dir, "tickers"), _t(spark, tables_dir, "responses"), exchange)
+
+
 def load_tickers_tracked(spark, tables_dir):
     """Refresh tickers of tracked exchanges, all or nothing; returns the new catalog."""
     return loads.load_tickers_tracked(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -125,6 +125,61 @@ def prevclose_audit(bars: DataFrame) -> DataFrame:
     )
 
 
+def repair_prevclose(bars: DataFrame) -> DataFrame:
+    """``bars`` with each previous close taken from the series' preceding bar, whatever was stored."""
+    series = Window.partitionBy("exchange", "symbol", "freq").orderBy("tradedate")
+    return bars.withColumn("prevclose", F.lag("closepx").over(series)).select(*_B)
+
+
+def resample_bars(bars: DataFrame) -> DataFrame:
+    """Weekly (Monday to Sunday) and monthly bars built from the daily ones.
+
+    Prices missing on some days are taken from the period's other days; ``prevclose`` is the close of
+    the symbol's preceding period.
+    """
+    periods = F.explode(F.array(*(
+        F.struct(F.lit(freq).alias("freq"), F.trunc("tradedate", unit).alias("start"))
+        for freq, unit in (("W", "week"), ("M", "month"))
+    )))
+
+    def day_of(price: str) -> Column:
+        return F.when(F.col(price).isNotNull(), F.col("tradedate"))
+
+    merged = daily(bars).withColumn("_p", periods).groupBy("exchange", "symbol", "_p.freq", "_p.start").agg(
+        F.max("tradedate").alias("tradedate"),
+        F.min_by("openpx", day_of("openpx")).alias("openpx"),
+        F.max_by("closepx", day_of("closepx")).alias("closepx"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("tottrdqty").alias("tottrdqty"),
+        F.max_by("adjclosepx", day_of("adjclosepx")).alias("adjclosepx"),
+    )
+    return repair_prevclose(merged.withColumn("prevclose", F.lit(None).cast("double")))
+
+
+_NUMBER = r"(\d+\.?\d*|\.\d+)"
+_RATIO = rf"^\s*{_NUMBER}\s*[/:]\s*{_NUMBER}\s*$"
+
+
+def split_adjusted_closes(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each bar's close adjusted by the stored splits after it, beside the vendor's adjusted close.
+
+    A ratio 'new/old' or 'new:old' divides earlier closes by new/old. A later split without a readable
+    ratio makes the adjusted close null. A symbol's splits, a few at most, travel as one list to its bars.
+    """
+    new, old = (F.regexp_extract("ratio", _RATIO, i).try_cast("double") for i in (1, 2))
+    factor = F.when((new > 0) & (old > 0), old / new)
+    lists = splits.groupBy(F.col("exchange").alias("_x"), F.col("symbol").alias("_s")).agg(
+        F.collect_list(F.struct(F.col("tradedate").alias("day"), factor.alias("factor"))).alias("_splits"))
+    joined = bars.join(lists, (F.upper("exchange") == F.col("_x")) & (F.upper("symbol") == F.col("_s")), "left")
+    later = F.filter(F.coalesce("_splits", F.array()), lambda s: s["day"] > F.col("tradedate"))
+    adjusted = F.col("closepx") * F.aggregate(later, F.lit(1.0), lambda total, s: total * s["factor"])
+    return joined.withColumn("split_adjclosepx", adjusted).select(
+        "exchange", "symbol", "tradedate", "freq", "closepx", "adjclosepx", "split_adjclosepx",
+        F.try_divide("adjclosepx", "split_adjclosepx").alias("vendor_ratio"),
+    )
+
+
 def symbol_case_conflicts(bars: DataFrame) -> DataFrame:
     """Symbols stored under more than one letter case on the same exchange."""
     return (
@@ -212,12 +267,10 @@ def prev_trade_date(bars: DataFrame, exchange: str, before: _dt.date | str) -> D
 def prev_day_snapshot(bars: DataFrame, exchange: str, before: _dt.date | str) -> DataFrame:
     """All daily bars of ``exchange`` on its last trading date before ``before``.
 
-    The date is a one-row aggregate, joined back by broadcast (its size is one
-    row); the exchange filter reaches the Parquet scan.
+    The date is a scalar subquery, so it reaches the Parquet scan as a filter, like the exchange.
     """
-    p = prev_trade_date(bars, exchange, before)
-    snap = daily(bars).where(F.col("exchange") == F.lit(exchange))
-    return snap.join(F.broadcast(p), snap["tradedate"] == p["prev_date"], "inner").select(*_B)
+    day = prev_trade_date(bars, exchange, before).scalar()
+    return daily(bars).where((F.col("exchange") == F.lit(exchange)) & (F.col("tradedate") == day)).select(*_B)
 
 
 def prev_trade_dates(bars: DataFrame, asked: DataFrame) -> DataFrame:

@@ -209,6 +209,18 @@ def action_summary(actions: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def command(catalog: DataFrame, route: str, **key: str) -> DataFrame:
+    """The catalog after one command, such as 'ticker/track', on the row with exactly this ``key``."""
+    commands = {
+        "exchange/track": exchange_track, "exchange/untrack": exchange_untrack, "exchange/delete": exchange_delete,
+        "ticker/track": ticker_track, "ticker/untrack": ticker_untrack, "ticker/delete": ticker_delete,
+    }
+    if route not in commands:
+        raise ValueError(f"unknown command {route}")
+    keys = catalog.sparkSession.range(1).select(*(F.lit(v).alias(k) for k, v in key.items()))
+    return commands[route](catalog, keys)
+
+
 # ---- single commands on a set of keys ---------------------------------------------
 
 def _set_track(catalog: DataFrame, keys: DataFrame, key: list[str], cols: list[str], verb: str) -> DataFrame:

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closingbell import schemas
 
@@ -51,6 +52,15 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_partitions(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The partitioned table at ``path`` with its partition columns, on which filters skip whole folders."""
+    schema = StructType([*schemas.TABLES[name].fields])
+    for col in PARTITIONING[name]:
+        if col in DERIVED:
+            schema = schema.add(col, "integer")
+    return spark.read.schema(schema).parquet(path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder of part files, in whatever file system it lies."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
