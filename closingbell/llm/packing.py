@@ -93,6 +93,7 @@ def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 300_000) ->
     tokenizer = Tokenizer.from_file(tokenizer_path)
     model = tokenizer.model
     in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     end = np.uint32(end_id).tobytes()
     known: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
@@ -115,7 +116,9 @@ def word_encoder(tokenizer_path: str, end_id: int, remembered: int = 300_000) ->
         for text in texts:
             text = text or ""
             if not BEYOND_LATIN.search(text):  # there, lower case and composed letters do not affect each other
-                text = text.lower()
+                lower = text.lower()
+                if not any(token in lower for token in special):  # these count only as they are written
+                    text = lower
             words = text.replace("\n", " ").split(" ")
             if len(known) > remembered:
                 known, older = {}, known
