@@ -2,13 +2,15 @@
 
 Each pass gives every vector a key of concatenated random hashes, the signs of its projections on
 random directions, and sorts all vectors by it. Similar vectors share a long prefix in some pass and
-come to stand close together, where a window of neighbours is compared. Verified pairs of all passes
-are united. A group may be much larger than a window, so in the end the members of each component are
-compared with each other in blocks, which gives the number of links whole.
+come to stand close together, where a window of neighbours is compared. Where more vectors share a
+prefix than a window holds, all of them are compared in blocks, so a pair is missed only if no pass gives
+it a common prefix, however dense its surroundings are. Verified pairs of all passes are united. In the
+end the members of each component are compared with each other, which gives the number of links whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +18,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import Forest, connected_components, map_batches, met_in_blocks, sorted_groups
+from closingbell.llm.common import Forest, connected_components, map_batches, met_in_blocks, small, sorted_groups
 from closingbell.llm.vectors import unit_rows, usable
 from closingbell.sources.tables import stage
 
 HASHES = 62
 
 
+def passes_and_prefix(n: int, similarity: float, passes: int, window: int, miss: float) -> tuple[int, int]:
+    """How many passes ``n`` vectors need, at least ``passes``, and how many leading hashes make a prefix.
+
+    A pair at ``similarity`` shares no prefix in any pass with a chance of at most ``miss``. Prefixes
+    are as long as evenly spread vectors need to fill a window each, unless that took over four times ``passes``.
+    """
+    same = 1 - math.acos(max(-1.0, min(1.0, similarity))) / math.pi
+    prefix, most = min(HASHES, math.ceil(math.log2(max(1.0, n / window)))), 4 * passes
+    while (1 - same**prefix) ** most > miss:
+        prefix -= 1
+    while (1 - same**prefix) ** passes > miss:
+        passes += 1
+    return passes, prefix
+
+
 def sort_keys(rows: np.ndarray, number: int, seed: int) -> np.ndarray:
     """The sort key of each row in pass ``number``."""
     directions = np.random.default_rng([seed, number]).standard_normal((rows.shape[1], HASHES))
@@ -39,18 +56,35 @@ def window_links(rows: np.ndarray, new: int, window: int, similarity: float) ->
     return links
 
 
+def spanning_links(close: np.ndarray) -> list[tuple[int, int]]:
+    """Of the links in a symmetric matrix, as many as suffice to connect what they connect."""
+    left, links = np.ones(len(close), bool), []
+    for first in range(len(close)):
+        todo = [first] if left[first] else []
+        left[first] = False
+        while todo:
+            i = todo.pop()
+            new = np.flatnonzero(close[i] & left).tolist()
+            left[new] = False
+            links += [(i, j) for j in new]
+            todo += new
+    return links
+
+
 def near_vectors(
-    vectors: DataFrame, key: str = "vec_id", column: str = "embedding", similarity: float = 0.95, passes: int = 24, window: int = 32, block: int = 1024, seed: int = 5
+    vectors: DataFrame, key: str = "vec_id", column: str = "embedding", similarity: float = 0.95, passes: int = 24, window: int = 32, block: int = 1024, seed: int = 5, miss: float = 0.001
 ) -> DataFrame:
     """Per vector ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other vectors with a cosine of at least ``similarity``, ``component_id`` is
     the smallest key reachable over links, ``kept`` marks that one. Equal vectors are compared once.
     Vectors without a direction (null, zero, or with a null or non-finite component) link with nothing.
-    Keys must be unique; other columns are ignored.
+    Keys must be unique; other columns are ignored. Large tables take more than ``passes`` passes, so
+    that a pair at ``similarity`` is never compared with a chance of at most ``miss``.
     """
     usable_rows = usable(vectors, key, column)
     classes = stage(usable_rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector-classes")
+    passes, prefix = passes_and_prefix(classes.count(), similarity, passes, window, miss)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,8 +111,22 @@ def near_vectors(
                 rows, ids, last = rows[-window:], ids[-window:], value
 
     kind = vectors.schema[column].dataType.simpleString()
-    sorted_rows = map_batches(classes, hashed, f"pass int, place long, id long, vector {kind}").repartitionByRange("pass", "place", "id").sortWithinPartitions("pass", "place", "id")
-    found = connected_components(map_batches(sorted_rows, compared, "a long, b long"), "vector-components")
+    keyed = map_batches(classes, hashed, f"pass int, place long, id long, vector {kind}")
+    sorted_rows = keyed.repartitionByRange("pass", "place", "id").sortWithinPartitions("pass", "place", "id")
+
+    def compared_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["crowd", "i", "j"]):
+            rows, ids = unit_rows(group["vector"]), group["id"].to_numpy()
+            links = np.array(spanning_links(rows @ rows.T >= similarity), dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
+
+    # prefixes that more vectors share than a window holds
+    shared = keyed.withColumn("crowd", F.shiftleft(F.col("pass").cast("long"), prefix) + F.shiftright("place", HASHES - prefix))
+    crowds = stage(shared.groupBy("crowd").agg(F.count("*").alias("size")).where(F.col("size") > window), "vector-crowds")
+    crowded = met_in_blocks(shared.join(small(crowds), "crowd").select("crowd", "size", "id", "vector"), "crowd", F.col("size"), block)
+    cell = ["crowd", "i", "j"]
+    whole = map_batches(crowded.repartition(*cell).sortWithinPartitions(*cell), compared_whole, "a long, b long")
+    found = connected_components(map_batches(sorted_rows, compared, "a long, b long").unionByName(whole), "vector-components")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["component", "i", "j"]):

@@ -50,6 +50,18 @@ def test_links_between_vectors_match_brute_force(vectors):
     assert all((got[i].n_links, got[i].kept) == (0, True) for i in range(len(linked), len(linked) + 4))
 
 
+def test_isolated_pairs_in_a_dense_group_are_linked(spark):
+    random = np.random.default_rng(2)
+    rows = np.sqrt(0.9) * np.eye(256)[0] + np.sqrt(0.1 / 256) * random.standard_normal((1500, 256))
+    rows[1:200:2] = rows[0:200:2] + np.sqrt(0.08 / 256) * random.standard_normal((100, 256))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors(table, passes=4, window=8).collect()}
+    assert linked.sum() - len(rows) >= 150
+    assert [got[i] for i in range(len(rows))] == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_nearest_vectors_match_brute_force(vectors):
     table, cosines = vectors
     got = {(r.query_id, r.rank): r for r in nearest(table, table.where("vec_id % 7 = 0"), 5, block=100, batch=20).collect()}
