@@ -4,7 +4,8 @@ A passage is repeated if its ``length`` bytes also start at some other place. Ev
 many bytes is filed under its smallest rolling hash of ``ANCHOR`` bytes, so equal windows share a file
 wherever they stand, and files named only once are dropped. The strings of the remaining files are
 sorted into a suffix array over cells of ``CELL`` bytes, cut in step with the anchor; neighbours in
-it that agree in enough cells are the candidates, whose windows are then compared in full.
+it that agree in enough cells are the candidates, whose windows are then compared in full. Files of
+very common passages are too large for one task: there equal strings and then equal windows are counted.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from closingbell.llm.suffix_array import suffix_array
 from closingbell.sources.tables import stage
 
 ANCHOR, CELL = 64, 32
+CROWDED = 4 << 20  # bytes of a file's strings that one task may have to compare
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BYTES = (np.arange(1, 257, dtype=np.uint64) * MULTIPLIER) ^ (np.arange(1, 257, dtype=np.uint64) << np.uint64(40))
 
@@ -148,10 +150,54 @@ def cut_out(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, data[end:]]), runs
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def whole_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The string number, start and hash of every window of ``length`` bytes in ``strings``."""
+    sizes = np.array([len(s) for s in strings])
+    window = window_hashes(np.frombuffer(b"".join(strings), np.uint8), length)[length]
+    own = np.repeat(np.arange(len(strings)), sizes)[: len(window)]
+    at = np.arange(len(window)) - (np.cumsum(sizes) - sizes)[own]
+    whole = at + length <= sizes[own]
+    return own[whole], at[whole], window[whole]
+
+
+def crowded_spans(strings: DataFrame, length: int) -> DataFrame:
+    """Repeated spans (``doc_id, lo, hi``) among ``strings`` of files of any size.
+
+    Counts are combined before each shuffle, so what is common everywhere weighs on no single task.
+    """
+    distinct = stage(strings.groupBy("string").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("first").alias("first")), "repeats-strings")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            own, _, window = whole_windows(batch["string"].to_pylist(), length)
+            names, which = np.unique(window, return_inverse=True)
+            n = np.bincount(which, batch["copies"].to_numpy()[own], len(names)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["window", "n"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            own, at, window = whole_windows(batch["string"].to_pylist(), length)
+            # neighbours that repeat within their own string share a row
+            _, which, times = np.unique(_join(window, own.astype(np.uint64)), return_inverse=True, return_counts=True)
+            inner = times[which] > 1
+            lo = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | ~inner[1:] | ~inner[:-1]]))
+            hi = np.concatenate([lo[1:], [len(own)]]) - 1
+            ids, first = batch["doc_id"].to_numpy()[own[lo]], batch["first"].to_numpy().astype(np.int64)[own[lo]]
+            columns = [ids, first + at[lo], first + at[hi] + length, window[lo].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "lo", "hi", "window"])
+
+    again = stage(map_batches(distinct, count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"), "repeats-windows")
+    single = map_batches(distinct.where("copies = 1"), place, "doc_id long, lo long, hi long, window long").join(small(again), "window").drop("window")
+    copied = distinct.where("copies > 1").select(F.md5("string").alias("name"))
+    places = strings.select("doc_id", F.col("first").cast("long").alias("lo"), (F.col("first") + F.octet_length("string")).cast("long").alias("hi"), F.md5("string").alias("name"))
+    return single.unionByName(places.join(small(copied), "name").drop("name"))
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, crowded: int = CROWDED) -> DataFrame:
     """The byte spans of each document that repeat: ``doc_id`` and ``spans``, which may overlap.
 
-    Documents without any are left out. ``docs`` needs unique ``doc_id`` values.
+    Documents without any are left out. ``docs`` needs unique ``doc_id`` values. Files with more than
+    ``crowded`` bytes are compared by many tasks.
     """
     if length < ANCHOR + 4 * CELL:
         raise ValueError(f"passages must have at least {ANCHOR + 4 * CELL} bytes")
@@ -168,16 +214,18 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 )
 
     filed = stage(map_batches(texts, file, "file long, doc_id long, first int, last int, times int"), "repeats-files")
-    shared = filed.groupBy("file").agg(F.sum("times").alias("n")).where("n > 1").select("file")
-    runs = filed.drop("times").join(shared, "file").groupBy("doc_id").agg(F.collect_list(F.struct("file", "first", "last")).alias("runs"))
+    size = F.sum(F.col("last") - F.col("first") + length)
+    shared = filed.groupBy("file").agg(F.sum("times").alias("n"), ((F.count("*") > 1) & (size > crowded)).alias("crowded")).where("n > 1").drop("n")
+    runs = filed.drop("times").join(shared, "file").groupBy("doc_id", "crowded").agg(F.collect_list(F.struct("file", "first", "last")).alias("runs"))
     runs = stage(runs, "repeats-runs")
 
-    # the strings of shared files, each long enough for the windows filed there
-    strings = (
-        texts.join(small(runs, _width(runs, "runs")), "doc_id")
-        .select("doc_id", "data", F.explode("runs").alias("run"))
-        .select("doc_id", "run.file", "run.first", F.expr("substring(data, run.first + 1, run.last - run.first + {})".format(length)).alias("string"))
-    )
+    def strings(runs: DataFrame) -> DataFrame:
+        """The strings of shared files, each long enough for the windows filed there."""
+        return (
+            texts.join(small(runs, _width(runs, "runs")), "doc_id")
+            .select("doc_id", "data", F.explode("runs").alias("run"))
+            .select("doc_id", "run.file", "run.first", F.expr("substring(data, run.first + 1, run.last - run.first + {})".format(length)).alias("string"))
+        )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_files(batches):
@@ -187,7 +235,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             columns = list(zip(*spans, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "lo", "hi"])
 
-    spans = map_batches(strings.repartition("file").sortWithinPartitions("file"), compare, "doc_id long, lo long, hi long")
+    spans = map_batches(strings(runs.where("not crowded")).repartition("file").sortWithinPartitions("file"), compare, "doc_id long, lo long, hi long")
+    many = runs.where("crowded")
+    if not many.isEmpty():
+        spans = spans.unionByName(crowded_spans(strings(many), length))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
 
@@ -215,14 +266,14 @@ def _width(rows: DataFrame, lists: str) -> int:
     return 32 + 24 * int(rows.agg(F.coalesce(F.avg(F.size(lists)), F.lit(0.0))).first()[0])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False, crowded: int = CROWDED) -> DataFrame:
     """``docs`` with ``kept``, what is left of the text without repeated passages, and ``removed_runs``.
 
     ``kept`` has the remaining UTF-8 bytes or, with ``as_text``, a string in which characters cut in
     two are gone whole. All copies of a passage go, the first one too; copies may lie in one document
     and overlap. A null text is empty. Columns of ``docs`` with those two names are replaced.
     """
-    spans = stage(repeated_spans(docs, length), "repeats-spans").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
+    spans = stage(repeated_spans(docs, length, crowded), "repeats-spans").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         kept, runs = [], []

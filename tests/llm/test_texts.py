@@ -42,9 +42,9 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages_match_brute_force(spark, odd_texts):
-    got = {r.doc_id: r for r in suffix_dedup.remove_repeats(documents(spark, odd_texts)).collect()}
-    data = [(t or "").encode() for t in odd_texts]
+def check_repeats(cut, texts):
+    got = {r.doc_id: r for r in cut.collect()}
+    data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
     for doc_id, d in enumerate(data):
         gone = np.zeros(len(d) + 1, bool)
@@ -55,6 +55,16 @@ def test_repeated_passages_match_brute_force(spark, odd_texts):
         assert got[doc_id].removed_runs == (np.diff(gone.astype(int)) == -1).sum()
 
 
+def test_repeated_passages_match_brute_force(spark, odd_texts):
+    check_repeats(suffix_dedup.remove_repeats(documents(spark, odd_texts)), odd_texts)
+
+
+def test_very_common_passages_are_compared_by_many_tasks(spark, odd_texts):
+    common = words(6, 120)
+    texts = [*odd_texts, *(f"{words(100 + i, 40)} {common} {words(200 + i, 40)}" for i in range(30))]
+    check_repeats(suffix_dedup.remove_repeats(documents(spark, texts), crowded=1000), texts)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_match_brute_force(spark, odd_texts, size):
     got = {r.doc_id: r for r in near_duplicates(documents(spark, odd_texts), NearDuplicates(words=size)).collect()}
