@@ -120,8 +120,8 @@ def repeated_windows(strings: list[bytes], files: np.ndarray, length: int) -> li
     for k in range(needed):
         same = symbols[a + k] == symbols[b + k]
         a, b = a[same], b[same]
-    # where an anchor occurs again in its string, the string may repeat itself out of step
-    candidate = (copies > 1) | (np.bincount(owner[at], minlength=len(names)) > 1)
+    # where an anchor occurs again in a string, that string may repeat itself or any other of its file out of step
+    candidate = (copies > 1) | np.isin(file, file[np.bincount(owner[at], minlength=len(names)) > 1])
     candidate[of[a]] = candidate[of[b]] = True
 
     begin = np.arange(len(hashes[length]))

@@ -59,6 +59,14 @@ def test_repeated_passages_match_brute_force(spark, odd_texts):
     check_repeats(suffix_dedup.remove_repeats(documents(spark, odd_texts)), odd_texts)
 
 
+def test_passages_after_a_doubled_line_match_brute_force(spark):
+    texts = []
+    for i in range(0, 120, 4):
+        line, after = words(300 + i, 40)[: 70 + i // 2], words(301 + i, 60)[:150]
+        texts += [f"{words(302 + i, 80)}{line}{line}{after}", f"{words(303 + i, 80)}{line}{after}"]
+    check_repeats(suffix_dedup.remove_repeats(documents(spark, texts)), texts)
+
+
 def test_very_common_passages_are_compared_by_many_tasks(spark, odd_texts):
     common = words(6, 120)
     texts = [*odd_texts, *(f"{words(100 + i, 40)} {common} {words(200 + i, 40)}" for i in range(30))]
