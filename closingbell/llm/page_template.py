@@ -43,6 +43,10 @@ ASIDE_WORDS = frozenset(
 # "has-sidebar" describes the element around the sidebar
 ABOUT_OTHERS = frozenset("has with no without is not".split())
 WHOLE = frozenset("html body main article".split())
+# Such elements often hold articles of their own, which are not the page's.
+OTHER_ARTICLES = frozenset("comment comments disqus promo recommended related replies reply sponsored".split())
+# How surely an element lies aside: by a word in its attributes or as a form, which may enclose a whole page, or in any case.
+MARKED, ASIDE_ANYWAY = 1, 2
 
 
 @dataclass(frozen=True)
@@ -53,47 +57,61 @@ class Page:
     blocks: list[tuple[str, int, str]]
 
 
-def _aside(tag: str, attributes: str, inside_main: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not inside_main:
-        return True
+def _aside(tag: str, attributes: str, inside_main: bool) -> tuple[int, bool]:
+    """How surely an element lies aside, and whether it may hold articles that are not the page's."""
+    if tag in ASIDE and tag != "form" or tag == "header" and not inside_main:
+        return ASIDE_ANYWAY, False
+    marked, others = int(tag == "form"), False
     if tag in WHOLE and tag != "article" or not attributes.strip():
-        return False
+        return marked, False
     for name, a, b, c, hidden in ATTRIBUTE.findall(attributes):
         value = a or b or c
         if hidden or name.lower() == "aria-hidden" and value == "true" or name.lower() == "style" and "display:none" in value.replace(" ", ""):
-            return True
+            return ASIDE_ANYWAY, False
         if name.lower() in ("class", "id", "role"):
             for part in value.split():
                 words = [w.lower() for w in WORD.findall(part)]
                 if words and words[0] not in ABOUT_OTHERS and not ASIDE_WORDS.isdisjoint(words):
-                    return True
-    return False
+                    marked, others = MARKED, others or not OTHER_ARTICLES.isdisjoint(words)
+    return marked, others
 
 
 def read_page(html: str | None) -> Page:
-    """The tokens and text blocks of a page. Elements left open end with the one around them, markup left open with the page."""
+    """The tokens and text blocks of a page. Elements left open end with the one around them, markup left open with the page.
+
+    An element around the page's main or article element is not aside for a word in its attributes.
+    """
+    page, around = _read(html or "", frozenset())
+    return _read(html or "", around)[0] if around else page
+
+
+def _read(html: str, around: frozenset[int]) -> tuple[Page, frozenset[int]]:
+    """The page, and where the marked elements start that enclose its main or article element; those in ``around`` count as unmarked."""
     tokens: list[int] = []
     blocks: list[tuple[str, int, str]] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, lies aside, lies in the article
+    stack: list[tuple[str, int, bool]] = []  # tag, how surely it lies aside, lies in the article
+    marks: list[tuple[int, bool] | None] = []  # start of each marked element of the stack, and whether it may hold other articles
+    enclosing: dict[str, frozenset[int]] = {}
     held: list[str] = []
 
     def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            region = "aside" if stack and stack[-1][1] else "main" if stack and stack[-1][2] else "body"
+            aside, main = stack[-1][1:] if stack else (0, False)
+            region = ("main" if main else "body", "marked", "aside")[aside]
             blocks.append((text, len(tokens), region))
             tokens.append(xxhash.xxh64_intdigest(text) >> 1)
 
     def leave(tag: str, within: frozenset[str] = frozenset()) -> None:
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == tag:
-                del stack[i:]
+                del stack[i:], marks[i:]
                 return
             if stack[i][0] in within:
                 return
 
-    end, html = 0, html or ""
+    end = 0
     for found in MARKUP.finditer(html):
         held.append(html[end : found.start()])
         end = found.end()
@@ -103,10 +121,11 @@ def read_page(html: str | None) -> Page:
         if tag in INLINE:
             if tag == "br":
                 held.append(" ")
-            if closing or tag in VOID or not _aside(tag, attributes, True):
+            if closing or tag in VOID or not _aside(tag, attributes, True)[0]:
                 if closing and any(t == tag and a for t, a, _ in stack[-1:]):
                     close_block()
                     stack.pop()
+                    marks.pop()
                 continue
         close_block()
         tokens.append(xxhash.xxh64_intdigest(f"<{closing}{tag}>") >> 1)
@@ -117,25 +136,34 @@ def read_page(html: str | None) -> Page:
                 leave("p", frozenset({"td", "th", "li", "div", "section", "article", "main", "body", "blockquote"}))
             if tag == "li":
                 leave("li", frozenset({"ul", "ol", "menu"}))
-            aside, main = stack[-1][1:] if stack else (False, False)
-            stack.append((tag, aside or _aside(tag, attributes, main), main or tag in ("article", "main")))
+            aside, main = stack[-1][1:] if stack else (0, False)
+            own, others = _aside(tag, attributes, main)
+            if found.start() in around:
+                own = 0
+            stack.append((tag, max(aside, own), main or tag in ("article", "main")))
+            marks.append((found.start(), others) if own == MARKED else None)
+            if tag in ("article", "main") and tag not in enclosing and stack[-1][1] < ASIDE_ANYWAY:
+                marked = [m for m in marks if m]
+                if tag == "main" or not any(holds_others for _, holds_others in marked):
+                    enclosing[tag] = frozenset(start for start, _ in marked)
     held.append(html[end:])
     close_block()
-    return Page(tokens, blocks)
+    return Page(tokens, blocks), frozenset().union(*enclosing.values())
 
 
 def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
     """The slots that hold main text, two line feeds apart.
 
     A page with an article gives that, another all that is not aside. If the template covers
-    everything, as where a host has only copies of one page, its text counts as content.
+    everything, as where a host has only copies of one page, its text counts as content. Where nothing
+    else is left, the slots of elements that only a word in their attributes puts aside are the text.
     """
     for region in ("main", "body"):
         own = [(text, page.tokens[at]) for text, at, where in page.blocks if where == region]
         slots = [text for text, token in own if token not in template] or [text for text, _ in own]
         if slots:
             return "\n\n".join(slots)
-    return ""
+    return "\n\n".join(text for text, at, where in page.blocks if where == "marked" and page.tokens[at] not in template)
 
 
 def class_shapes(tokens: list[int], classes: dict[int, int]) -> list[tuple[int, int, int]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from closingbell.llm.page_template import extract
+from closingbell.llm.page_template import extract, main_text, read_page
 from closingbell.llm.projection_dedup import near_vectors
 from closingbell.llm.projection_search import nearest
 
@@ -25,6 +25,20 @@ def test_main_text_without_what_surrounds_it(spark):
     assert (got[20].text, got[22].text, got[23].text) == ("", "plain <text>", "open")
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><main><p>Story</p></main><div class='sidebar'>more</div></div>",
+        "<div class='page-with-sidebar'><nav>menu</nav><article class='post tag-search'><p>Story</p></article></div>",
+        "<form id='page'><article><p>Story</p><div class='comments'><article>reader</article></div></article></form>",
+        "<main><p>Story</p><div class='comments'><article>reader</article></div></main>",
+        "<nav>menu</nav><div class='page-with-sidebar'><p>Story</p></div>",
+    ],
+)
+def test_elements_around_the_article_are_not_aside(page):
+    assert main_text(read_page(page)) == "Story"
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(1)
