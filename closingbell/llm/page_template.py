@@ -1,9 +1,9 @@
 """Main text of web pages by template deduction from the pages of each host.
 
 A page is a sequence of tokens: its tags and its blocks of text. Tokens that occur equally often in
-each page of a host, that is with the same occurrence vector, form an equivalence class. A class is
-valid if its tokens come in one order on all pages and always lie in the same gap of the class around
-them; the valid classes, nested, are the host's template. What the template does not fix are its
+each page of a host, that is with the same occurrence vector, form an equivalence class if enough pages
+hold them. A class is valid if its tokens come in one order on its pages and lie in the same gap of the
+class around them, but for a few odd pages; the valid classes, nested, are the host's template. What the template does not fix are its
 slots, and the main text is the slots outside menus, forms, adverts and the like.
 """
 
@@ -166,11 +166,11 @@ def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
     return "\n\n".join(text for text, at, where in page.blocks if where == "marked" and page.tokens[at] not in template)
 
 
-def class_shapes(tokens: list[int], classes: dict[int, int]) -> list[tuple[int, int, int]]:
+def class_shapes(tokens: list[int], classes: dict[int, int], pages: dict[int, int]) -> list[tuple[int, int, int]]:
     """For each class on a page: its name, a hash of its tokens' order, and a hash of the gap it lies in.
 
     A class that occurs several times must repeat its order; its gap is what stands before it in
-    the next rarer class that encloses it.
+    the closest class around it that is on no fewer ``pages``, for a rarer one is not always there.
     """
     runs: dict[int, list[tuple[int, int]]] = {}
     for at, token in enumerate(tokens):
@@ -183,7 +183,7 @@ def class_shapes(tokens: list[int], classes: dict[int, int]) -> list[tuple[int,
         cycle = order[: len(set(order))]
         regular = order == cycle * (len(order) // len(cycle))
         first, last = spans[name]
-        around = [n for n, (lo, hi) in spans.items() if n != name and lo < first and hi > last]
+        around = [n for n, (lo, hi) in spans.items() if n != name and lo < first and hi > last and pages[n] >= pages[name]]
         parent = min(around, key=lambda n: (spans[n][1] - spans[n][0], n), default=None)
         gap = None
         if parent is not None:
@@ -194,12 +194,13 @@ def class_shapes(tokens: list[int], classes: dict[int, int]) -> list[tuple[int,
     return shapes
 
 
-def host_templates(pages: DataFrame, least_pages: int = 8) -> DataFrame:
+def host_templates(pages: DataFrame, least_pages: int = 8, support: float = 0.5, regular: float = 0.9) -> DataFrame:
     """The text tokens of each host's template: ``host`` and ``template``. ``pages`` has ``page_id, host, html``.
 
     Occurrence vectors are compared by a fingerprint that is built up page by page, so a host of
     any size is reduced before the shuffle. Hosts of fewer than ``least_pages`` pages have no template:
-    there what is common to all pages may well be chance.
+    there what is common to all pages may well be chance. Elsewhere a class needs that many pages and a
+    share of ``support`` of the host's, and one shape on a share of ``regular`` of its own. Empty pages do not count.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +212,8 @@ def host_templates(pages: DataFrame, least_pages: int = 8) -> DataFrame:
                 rows += [
                     (host, token, xxhash.xxh64_intdigest(f"{page_id} {times}") >> 1, times, token in text) for token, times in Counter(page.tokens).items()
                 ]
-                rows.append((host, -1, 0, 1, False))  # counts the page itself
+                if page.tokens:
+                    rows.append((host, -1, 0, 1, False))  # counts the page itself
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "token", "part", "times", "is_text"])
@@ -224,11 +226,11 @@ def host_templates(pages: DataFrame, least_pages: int = 8) -> DataFrame:
         "page-vectors",
     )
     hosts = vectors.where("token = -1").select("host", F.col("pages").alias("all_pages"))
-    everywhere = vectors.where("token <> -1").join(hosts, "host").where("pages = all_pages")
-    named = everywhere.select("host", "token", "is_text", F.xxhash64("vector", "times").alias("class"))
+    frequent = vectors.where("token <> -1").join(hosts, "host").where(F.col("pages") >= F.col("all_pages") * support)
+    named = frequent.select("host", "token", "is_text", "pages", F.xxhash64("vector", "pages", "times").alias("class"))
     # only hosts with some fixed text need their classes checked
     classes = stage(
-        named.groupBy("host").agg(F.max("is_text").alias("any_text"), F.collect_list(F.struct("token", "class", "is_text")).alias("tokens")).where("any_text").drop("any_text"),
+        named.groupBy("host").agg(F.max("is_text").alias("any_text"), F.collect_list(F.struct("token", "class", "is_text", "pages")).alias("tokens")).where("any_text").drop("any_text"),
         "page-classes",
     )
 
@@ -236,14 +238,15 @@ def host_templates(pages: DataFrame, least_pages: int = 8) -> DataFrame:
         for batch in batches:
             rows = []
             for host, html, tokens in zip(*(batch[c].to_pylist() for c in ("host", "html", "tokens")), strict=True):
-                rows += [(host, *shape) for shape in class_shapes(read_page(html).tokens, {t["token"]: t["class"] for t in tokens})]
+                classes, counts = {t["token"]: t["class"] for t in tokens}, {t["class"]: t["pages"] for t in tokens}
+                rows += [(host, *shape) for shape in class_shapes(read_page(html).tokens, classes, counts)]
             columns = list(zip(*rows, strict=True)) or [()] * 4
             types = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "class", "order", "gap"])
 
     shaped = map_batches(pages.select("host", "html").join(small(classes, 2000), "host"), shapes, "host string, class long, order long, gap long")
-    one = (F.min("order") == F.max("order")) & (F.min("gap") == F.max("gap"))
-    valid = shaped.groupBy("host", "class").agg(one.alias("valid")).where("valid")
+    alike = shaped.groupBy("host", "class", "order", "gap").agg(F.count("*").alias("n"))
+    valid = alike.groupBy("host", "class").agg((F.max("n") >= F.sum("n") * regular).alias("valid")).where("valid")
     text = classes.select("host", F.explode("tokens").alias("t")).select("host", "t.*").where("is_text")
     return text.join(valid, ["host", "class"]).groupBy("host").agg(F.collect_set("token").alias("template"))
 

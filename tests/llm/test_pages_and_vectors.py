@@ -39,6 +39,15 @@ def test_elements_around_the_article_are_not_aside(page):
     assert main_text(read_page(page)) == "Story"
 
 
+def test_odd_pages_leave_a_host_its_template(spark):
+    page = "<html><body><div><p>Our menu</p></div><div><p>Story {n}</p></div><div><p>All rights reserved</p></div></body></html>"
+    odd = [None, "", "<html><body><h1>Not found</h1></body></html>", "<p>All rights reserved</p><p>Our menu</p>"]
+    rows = [(n, f"https://site.example/{n}", html) for n, html in enumerate([page.replace("{n}", str(n)) for n in range(20)] + odd)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[n] for n in range(20)] == [f"Story {n}" for n in range(20)]
+    assert (got[20], got[21], got[22]) == ("", "", "Not found")
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(1)
