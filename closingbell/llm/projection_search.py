@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.common import map_batches, sorted_groups
 from closingbell.llm.vectors import unit_rows, usable
+from closingbell.sources.tables import stage
 
 
 def chi_square_quantile(dimensions: int, miss: float) -> float:
@@ -79,7 +80,8 @@ def search(index: Index, query: np.ndarray, own_id: int, k: int, limit: float) -
             near = scores >= np.partition(scores, -k)[-k] - 1e-9
             best, scores = best[near], scores[near]
         done, step = done + step, step * 2
-        if done < len(leaves) and len(best) >= k and distance[leaves[done]] >= limit * (2 - 2 * np.partition(scores, -k)[-k]):
+        # a leaf at the very bound may hold equals with smaller ids
+        if done < len(leaves) and len(best) >= k and distance[leaves[done]] > limit * (2 - 2 * np.partition(scores, -k)[-k]) + 1e-9:
             break
     exact = (index.rows[best] * query).sum(axis=1)
     order = np.lexsort([index.ids[best], -exact])[:k]
@@ -97,6 +99,9 @@ def nearest(
     candidates all are returned. Keys must be unique; other columns are ignored.
     """
     rows, asked = usable(vectors, key, column), usable(queries, key, column)
+    # of equal vectors only the k + 1 smallest ids can be an answer, one of them being the query itself
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    rows = stage(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"), "search-vectors")
     blocks, batches_of = max(1, -(-rows.count() // block)), max(1, -(-asked.count() // batch))
 
     def every(n: int) -> Column:

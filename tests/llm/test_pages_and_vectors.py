@@ -7,7 +7,7 @@ import pytest
 
 from closingbell.llm.page_template import extract, main_text, read_page
 from closingbell.llm.projection_dedup import near_vectors
-from closingbell.llm.projection_search import nearest
+from closingbell.llm.projection_search import build, nearest, search
 
 
 def test_main_text_without_what_surrounds_it(spark):
@@ -95,3 +95,16 @@ def test_nearest_vectors_match_brute_force(vectors):
         assert [got[q, k].score for k in range(1, 6)] == pytest.approx(sorted((cosines[q, i] for i in found), reverse=True))
         hits, total = hits + len(set(others) & set(found)), total + 5
     assert hits >= 0.9 * total and (len(cosines) // 7 + 1) * 5 >= len(got) >= total
+
+
+def test_of_many_copies_the_smallest_ids_are_nearest(spark):
+    random = np.random.default_rng(4)
+    ids = random.permutation(1500)
+    rows = np.where(ids[:, None] < 1000, random.standard_normal(16), random.standard_normal((1500, 16)))
+    table = spark.createDataFrame([(int(i), r.tolist()) for i, r in zip(ids, rows, strict=True)], "vec_id long, embedding array<double>")
+    got = sorted((r["rank"], r.vec_id) for r in nearest(table, table.where("vec_id = 2")).collect())
+    assert got == [(1, 0), (2, 1), (3, 3), (4, 4), (5, 5)]
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    query = unit[ids == 501][0]
+    near, _ = search(build(unit, ids, 8), query, 501, 5, 26.0)
+    assert near.tolist() == [0, 1, 2, 3, 4]
