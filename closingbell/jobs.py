@@ -322,19 +322,30 @@ def load_splits(spark, tables_dir):
     return loads.load_splits(_t(spark, tables_dir, "splits"), _t(spark, tables_dir, "responses"))
 
 
+def _load_history(spark, tables_dir, responses):
+    """Load the histories in ``responses``; returns the new bars.
+
+    Failed and skipped requests are written as rows to a table beside the new
+    bars, whose path the log names.
+    """
+    new_bars, _, failures = loads.load_history(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"), responses)
+    path = new_version_path(spark, "history_failures")
+    failures.write.parquet(path)
+    n = spark.read.parquet(path).count()
+    if n:
+        _log.warning("%d history and splits requests failed or were skipped, listed in %s", n, path)
+    return new_bars
+
+
 def load_history(spark, tables_dir):
     """All landed histories into bars (splits stored first); returns the new bars."""
-    new_bars, _, _ = loads.load_history(
-        _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"), _t(spark, tables_dir, "responses")
-    )
-    return new_bars
+    return _load_history(spark, tables_dir, _t(spark, tables_dir, "responses"))
 
 
 def load_history_symbol(spark, tables_dir, exchange: str = "us", symbol: str = "aaaaa"):
     """One symbol's landed history and splits; returns that symbol's rows of the new bars."""
     chosen = loads.history_responses_for_symbol(_t(spark, tables_dir, "responses"), exchange, symbol)
-    new_bars, _, _ = loads.load_history(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"), chosen)
-    return new_bars.where(
+    return _load_history(spark, tables_dir, chosen).where(
         (F.col("exchange") == F.lit(exchange.upper())) & (F.col("symbol") == F.lit(symbol.upper()))
     )
 
@@ -345,8 +356,7 @@ def load_history_exchange(spark, tables_dir, exchange: str = "ALL"):
         _t(spark, tables_dir, "responses"), _t(spark, tables_dir, "exchanges"),
         _t(spark, tables_dir, "tickers"), exchange,
     )
-    new_bars, _, _ = loads.load_history(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"), chosen)
-    return new_bars
+    return _load_history(spark, tables_dir, chosen)
 
 
 def load_bulk(spark, tables_dir, exchange: str = "ALL", start: str | None = None, end: str | None = None):

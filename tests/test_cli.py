@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from closingbell import jobs
 from closingbell.__main__ import main
 
 
@@ -28,3 +29,15 @@ def test_bulk_argument_errors_are_listed(spark):
     assert [r.call_id for r in requests.bulk_argument_errors(calls).collect()] == [1]
     got = sorted((r.call_id, r.exchange, r.request_date.isoformat()) for r in requests.bulk_requests(calls, exchanges).collect())
     assert got == [(2, "XA", "2024-01-04"), (2, "XA", "2024-01-05"), (2, "XA", "2024-01-08"), (2, "XA", "2024-01-09")]
+
+
+def test_history_loads_list_failed_requests(spark, sf001, caplog, monkeypatch):
+    from pyspark.sql import functions as F
+
+    read = jobs._t
+    # made up: every body is an error page
+    monkeypatch.setattr(jobs, "_t", lambda *a: read(*a).withColumn("body", F.lit("<p>error</p>")) if a[2] == "responses" else read(*a))
+    jobs.load_history(spark, sf001)
+    listed = spark.read.parquet(caplog.messages[-1].split()[-1])
+    expected = jobs.history_load_failures(spark, sf001).select(listed.columns)
+    assert sorted(map(str, listed.collect())) == sorted(map(str, expected.collect())) != []
