@@ -129,14 +129,19 @@ def learn(docs: DataFrame, rows: int = 200, chars: int = 60_000) -> LanguageMode
     """Learn from labelled documents that are not held out; None if there are none.
 
     Of each language at most ``rows`` documents are read, those with the smallest hashed ids, and
-    of these as many whole ones as fit into ``chars`` characters, shortest first.
+    of these as many whole ones as fit into ``chars`` characters, shortest first. Documents of more than
+    a quarter of ``chars`` are left out, unless a language has no others; then that much of each is read.
     """
-    known = docs.where("lang is not null and text is not null").where(~held_out()).where(F.length("text") <= chars // 4)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows)
+    known = docs.where("lang is not null and text is not null").where(~held_out())
+    known = known.select("doc_id", "lang", (F.length("text") > chars // 4).alias("long"), F.substring("text", 1, chars // 4).alias("text"))
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("doc_id", "lang", "long").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows)
     texts: dict[str, str] = {}
-    sample = known.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
-    for row in sorted(sample.collect(), key=lambda r: (r["lang"], len(r["text"]), r["doc_id"])):
+    sample = known.select("doc_id", "long", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+    found = sample.collect()
+    short = {row["lang"] for row in found if not row["long"] and NO_LETTERS.sub("", row["text"])}
+    found = [row for row in found if not row["long"] or row["lang"] not in short]
+    for row in sorted(found, key=lambda r: (r["lang"], len(r["text"]), r["doc_id"])):
         held = texts.get(row["lang"], "")
         if len(held) + len(row["text"]) < chars:
             texts[row["lang"]] = held + NO_LETTERS.sub(" ", f" {row['text'].lower()}")

@@ -145,6 +145,12 @@ def test_languages_and_toxicity_are_learned(spark):
     assert all((scored[i] >= 0.5) == (i % 5 == 0) for i in range(400)) and 0 <= scored[400] == scored[401] < 0.5
 
 
+def test_a_language_with_only_long_documents_is_learned(spark):
+    rows = [(i, words(i, 50), "short") for i in range(20)] + [(20 + i, "zyx uvt " * 2500, "long") for i in range(20)]
+    model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(model.languages) == ["long", "short"]
+
+
 def test_mixture_follows_weights_and_uses_siblings_first(spark):
     rows = [(i, words(i, 20), "en" if i % 4 else "de", f"s{i % 3}", 0) for i in range(2400)] + [(2400, None, None, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
