@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm import language_id, mixing, packing, page_template, sharding, suffix_dedup, toxicity
+from closingbell.llm import centroid_clusters, language_id, mixing, packing, page_template, sharding, suffix_dedup, toxicity, whitening
 from closingbell.llm.common import held_out, read
 from closingbell.llm.minhash_dedup import NearDuplicates, near_duplicates
 from closingbell.llm.projection_dedup import near_vectors
 from closingbell.llm.projection_search import nearest
+from closingbell.llm.threshold_search import greatest_products
 
 SHARDS = 16
 SEQUENCE_TOKENS = 4096
@@ -91,3 +92,33 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens."""
     return packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_path(), END_OF_TEXT, SEQUENCE_TOKENS)
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every vector, one row each."""
+    vectors = read(spark, tables_dir, "embeddings")
+    fitted = whitening.fit(vectors, components=32, scale=64)
+    error = whitening.identity_error(vectors, fitted)
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    return whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id",
+        (F.col("_at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),  # null where 64 bits do not hold it
+        "whitened",
+        F.get(explained, F.col("_at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, around one of 8 centroids."""
+    found = centroid_clusters.cluster(read(spark, tables_dir, "embeddings"), dimensions=64, k=8, rounds=10, scale=1024, seed=3)
+    text = F.array_join(F.transform("centroid", lambda c: c.cast("string")), ",")
+    return found.withColumn("centroid_sha256", F.sha2(text, 256)).drop("centroid")
+
+
+def greatest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors of greatest inner product with every hundredth, among all others."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return greatest_products(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
