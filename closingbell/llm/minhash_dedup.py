@@ -227,6 +227,27 @@ def links_between(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray
     return a, b
 
 
+def _shared_buckets(classes: DataFrame, how: NearDuplicates) -> DataFrame:
+    """``bucket, id, leaders`` of every class in each band that it shares with another.
+
+    Leaders are drawn by id alone, so that a group whose members meet in many bands has few different ones.
+    """
+    width = 4 * how.rows
+    band: Column = F.transform(
+        F.sequence(F.lit(0), F.lit(how.bands - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width)))
+    )
+    entries = classes.select("id", F.explode(band).alias("bucket"))
+    leaders = F.array_distinct(F.array(*(F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(how.leaders))))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), leaders.alias("leaders")).where("n > 1")
+    return entries.join(buckets.drop("n"), "bucket")
+
+
+def _pairs_with_leaders(shared: DataFrame) -> DataFrame:
+    """Each class paired once with every leader of its buckets: ``a < b``."""
+    led = shared.select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    return led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
     """The component of every document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -239,18 +260,8 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
         sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"), F.min_by("signature", "doc_id").alias("signature")),
         "minhash-classes",
     )
-    width = 4 * how.rows
-    band: Column = F.transform(
-        F.sequence(F.lit(0), F.lit(how.bands - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width)))
-    )
-    entries = classes.select("id", F.explode(band).alias("bucket"))
-    leaders = F.array_distinct(F.array(*(F.min_by("id", F.xxhash64("bucket", "id", F.lit(k))) for k in range(how.leaders))))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), leaders.alias("leaders")).where("n > 1")
-    shared = stage(entries.join(buckets.drop("n"), "bucket"), "minhash-buckets")
-
-    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    led = shared.select(F.col("id").alias("a"), F.explode("leaders").alias("b")).where("a <> b")
-    tried = stage(led.select(*pair).distinct(), "minhash-led")
+    shared = stage(_shared_buckets(classes, how), "minhash-buckets")
+    tried = stage(_pairs_with_leaders(shared), "minhash-led")
     links = stage(_verified(tried, classes, docs, how, "minhash-led"), "minhash-links")
     found = connected_components(links, "minhash-components")
 
