@@ -55,9 +55,11 @@ def fit(
 ) -> ToxicityModel:
     """Fit the scaled logistic regression to texts given as arrays of distinct features.
 
-    Only features whose shares of toxic and clean texts differ by ``certainty`` standard errors take part.
+    Only features whose shares of toxic and clean texts differ by ``certainty`` standard errors take part;
+    where a small sample has none, fewer standard errors will do.
 
-    With no text, or with texts of one label only, every score is that label's smoothed share.
+    With no text, with texts of one label only, or if no feature tells the labels apart, every score is
+    the smoothed share of toxic texts.
     """
     positive = labels == 1
     share = (positive.sum() + 0.5) / (len(labels) + 1.0)
@@ -72,7 +74,10 @@ def fit(
     n_toxic, n_clean = positive.sum(), (~positive).sum()
     common = (toxic + clean - 2) / len(labels)
     error = np.sqrt(common * (1 - common) * (1 / n_toxic + 1 / n_clean)) + 1e-12
-    telling = np.abs((toxic - 1) / n_toxic - (clean - 1) / n_clean) > certainty * error
+    apart = np.abs((toxic - 1) / n_toxic - (clean - 1) / n_clean) / error
+    if not apart.any():
+        return ToxicityModel(ngram, weights, float(np.log(share / (1 - share))))
+    telling = apart > (certainty if apart.max() > certainty else apart.max() / 2)
     features = [own[telling[own]] for own in features]
     flat = np.concatenate(features)
     row = np.repeat(np.arange(len(labels)), [len(f) for f in features])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from closingbell.llm import language_id, mixing, packing, sharding, suffix_dedup, toxicity
-from closingbell.llm.minhash_dedup import NearDuplicates, near_duplicates
+from closingbell.llm.minhash_dedup import NearDuplicates, _pairs_with_leaders, _shared_buckets, near_duplicates
 from closingbell.llm.suffix_array import suffix_array
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long, component string"
@@ -91,6 +91,20 @@ def test_near_duplicates_match_brute_force(spark, odd_texts, size):
     }
 
 
+def test_large_groups_of_near_copies_make_few_pairs(spark):
+    how = NearDuplicates()
+    random_bytes = np.random.default_rng(4)
+    base = random_bytes.integers(0, 1 << 32, how.bands * how.rows, dtype=np.uint32)
+    rows = []
+    for i in range(2000):  # signatures of texts that share about 95 % of their shingles
+        own = base.copy()
+        other = random_bytes.random(len(own)) < 0.05
+        own[other] = random_bytes.integers(0, 1 << 32, other.sum(), dtype=np.uint32)
+        rows.append((i, bytearray(own.tobytes())))
+    pairs = _pairs_with_leaders(_shared_buckets(spark.createDataFrame(rows, "id long, signature binary"), how))
+    assert 2000 <= pairs.count() + 1 <= 16 * 2000
+
+
 def test_shards_are_gapless_and_grow_only_into_the_new_one(spark):
     tree = sharding.even_tree(16)
     rows = sharding.shard_documents(documents(spark, [words(i, 5) for i in range(3000)] + [None, ""]), tree, sharding.add_shard(tree)).collect()
@@ -145,6 +159,15 @@ def test_languages_and_toxicity_are_learned(spark):
     assert all((scored[i] >= 0.5) == (i % 5 == 0) for i in range(400)) and 0 <= scored[400] == scored[401] < 0.5
 
 
+@pytest.mark.parametrize("texts", [["you blockhead", "good morning"], ["same", "same"], ["", None]])
+def test_toxicity_from_two_labelled_texts(spark, texts):
+    docs = documents(spark, [*texts, "what a blockhead", "a fine morning"])  # made-up insults for the test
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    scored = {r.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.learn(docs, labels)).collect()}
+    assert all(0 <= v <= 1 for v in scored.values())
+    assert (scored[2] > scored[3]) == (texts[0] == "you blockhead")
+
+
 def test_a_language_with_only_long_documents_is_learned(spark):
     rows = [(i, words(i, 50), "short") for i in range(20)] + [(20 + i, "zyx uvt " * 2500, "long") for i in range(20)]
     model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
