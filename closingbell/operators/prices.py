@@ -7,11 +7,7 @@ Two definitions of ``prevclose`` coexist, as in the loads that produce them:
 * **bulk**: the symbol's close on the exchange's previous trading date, as the
   bars table stood when the day was loaded.
 
-The bulk definition reads what earlier days wrote, which looks sequential. It
-is not: a day reads only earlier *closes*, never earlier previous closes, so
-all days are priced at once from one table of versions (stored bars plus
-incoming records), each incoming record seeing only the versions loaded
-before it.
+``closingbell.operators.timeline`` computes the bulk definition for all days at once.
 """
 
 from __future__ import annotations
@@ -21,125 +17,17 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.operators import feeds as pf
-from closingbell.operators.bars import daily, prev_trade_dates
 from closingbell.operators.merge import fits_broadcast, last_per_key, upsert
 from closingbell.functions.feeds import with_checks
 from closingbell.operators.responses import with_reason
+from closingbell.operators.timeline import priced_winners
 from closingbell.sources.responses import fetch_order, latest_per, of_feeds
 
 _B = schemas.BARS.fieldNames()
 _PRICES = ["openpx", "closepx", "high", "low", "tottrdqty", "adjclosepx"]
 
 
-# ---- bulk previous close ---------------------------------------------------
-
-def _visible_dates_by_request_date(stored: DataFrame, recs: DataFrame, heads: DataFrame) -> DataFrame:
-    """``p`` per head when visibility is by request date (a batch backfill).
-
-    A version counts for request date ``r`` when both its trade date and its own
-    request date are before ``r`` (stored bars count as loaded before every
-    day), i.e. when ``greatest(tradedate, request_date) < r``. One running
-    maximum over a per-exchange timeline of those keys answers every head.
-    """
-    stored_days = daily(stored).select("exchange", F.col("tradedate").alias("g"), F.col("tradedate").alias("v")).distinct()
-    inc_days = recs.select(
-        "exchange", F.greatest("tradedate", "request_date").alias("g"), F.col("tradedate").alias("v")
-    ).distinct()
-    versions = stored_days.unionByName(inc_days).withColumn("_kind", F.lit(1))
-    asks = heads.select("exchange", F.col("request_date").alias("g"), F.lit(None).cast("date").alias("v"),
-                        F.lit(0).alias("_kind")).distinct()
-    w = Window.partitionBy("exchange").orderBy("g", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    line = versions.unionByName(asks).withColumn("p", F.max("v").over(w))
-    return line.where(F.col("_kind") == 0).select("exchange", F.col("g").alias("request_date"), "p")
-
-
-def _visible_dates_by_fetch(stored: DataFrame, recs: DataFrame, heads: DataFrame) -> DataFrame:
-    """``p`` per head when visibility is by fetch order (responses applied one by one).
-
-    Stored days are answered by a per-exchange timeline. Days brought by
-    earlier responses of the same batch come from a second timeline in fetch
-    order, carrying the set of days seen so far (at most the batch's distinct
-    trading days); each head keeps the latest of them before its request date.
-    """
-    stored_p = prev_trade_dates(stored, heads.select("exchange", "request_date").distinct()) \
-        .withColumnRenamed("prev_date", "p_stored")
-    seen = recs.select("exchange", "_vis", F.col("tradedate").alias("d"), F.lit(1).alias("_kind")).distinct()
-    asks = heads.select("exchange", "_vis", F.lit(None).cast("date").alias("d"), F.lit(0).alias("_kind"),
-                        "request_date")
-    w = Window.partitionBy("exchange").orderBy("_vis", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    line = seen.withColumn("request_date", F.lit(None).cast("date")).unionByName(asks).withColumn(
-        "_days", F.collect_set(F.when(F.col("_kind") == 1, F.col("d"))).over(w))
-    inc = line.where(F.col("_kind") == 0).select(
-        "exchange", "_vis", "request_date",
-        F.array_max(F.filter("_days", lambda d: d < F.col("request_date"))).alias("p_inc"),
-    )
-    out = inc.join(stored_p, ["exchange", "request_date"], "left")
-    return out.select("exchange", "_vis", "request_date", F.greatest("p_stored", "p_inc").alias("p"))
-
-
-def price_bulk_records(stored: DataFrame, recs: DataFrame, *, by_request_date: bool) -> DataFrame:
-    """Bulk rows, one per bar key, each with its previous close.
-
-    ``recs`` holds incoming daily bars with ``request_date``, ``_vis`` (when the
-    record becomes visible to later loads) and ``_order`` (which record wins a
-    key). With ``by_request_date`` a record is visible to later request dates
-    (a backfill); otherwise to later responses in fetch order (a stream).
-
-    For each winning record: ``p`` is the exchange's latest trade date before
-    its request date among the versions visible to it, and ``prevclose`` is
-    the close of the same exchange and exact symbol on ``p`` in the visible
-    version with the greatest ``_order`` (stored bars oldest), or null.
-    """
-    winners = last_per_key(recs, schemas.BAR_KEY, F.col("_order"))
-    heads = winners.select("exchange", "_vis", "request_date").distinct()
-    # Heads are one row per exchange and request (a calendar-sized table); when
-    # their count fits, the exchanges and trading days they ask about are
-    # broadcast, so stored bars are filtered where they are read and only the
-    # asked exchanges and days ever leave the scan.
-    small = fits_broadcast(recs.select("exchange", "request_date").distinct())
-    asked = recs.select("exchange").distinct()
-    stored = stored.join(F.broadcast(asked) if small else asked, "exchange", "left_semi")
-    if by_request_date:
-        p = _visible_dates_by_request_date(stored, recs, heads)
-        priced = winners.join(p, ["exchange", "request_date"], "left")
-    else:
-        p = _visible_dates_by_fetch(stored, recs, heads)
-        priced = winners.join(p, ["exchange", "_vis", "request_date"], "left")
-
-    # versions on the dates asked for: stored bars (oldest) and incoming records
-    wanted = priced.select("exchange", "symbol", F.col("p").alias("tradedate")).where(F.col("tradedate").isNotNull()).distinct()
-    days = wanted.select("exchange", "tradedate").distinct()
-    on_days = daily(stored).join(F.broadcast(days) if small else days, ["exchange", "tradedate"], "left_semi")
-    stored_v = on_days.join(wanted, ["exchange", "symbol", "tradedate"], "left_semi").select(
-        "exchange", "symbol", "tradedate", F.lit(None).cast(recs.schema["_vis"].dataType).alias("_vvis"),
-        F.lit(0).alias("_src"), F.lit(None).cast(recs.schema["_order"].dataType).alias("_vorder"), "closepx",
-    )
-    inc_v = recs.join(wanted, ["exchange", "symbol", "tradedate"], "left_semi").select(
-        "exchange", "symbol", "tradedate", F.col("_vis").alias("_vvis"), F.lit(1).alias("_src"),
-        F.col("_order").alias("_vorder"), "closepx",
-    )
-    versions = stored_v.unionByName(inc_v).alias("v")
-    k = priced.alias("k")
-    visible = (F.col("v._src") == 0) | (F.col("v._vvis") < F.col("k._vis"))
-    matched = k.join(
-        versions,
-        (F.col("k.exchange") == F.col("v.exchange"))
-        & (F.col("k.symbol") == F.col("v.symbol"))
-        & (F.col("k.p") == F.col("v.tradedate"))
-        & visible,
-        "left",
-    )
-    best = F.max(F.when(F.col("v.exchange").isNotNull(), F.struct(
-        F.col("v._src"), F.col("v._vorder"), F.col("v.closepx").alias("close")
-    ))).alias("_best")
-    key_cols = [F.col(f"k.{c}").alias(c) for c in schemas.BAR_KEY]
-    carried = [F.first(F.col(f"k.{c}")).alias(c) for c in _PRICES + ["request_date", "_order"]]
-    out = matched.groupBy(*key_cols).agg(best, *carried)
-    return out.select(
-        *[c if c != "prevclose" else F.col("_best")["close"].alias("prevclose") for c in _B],
-        "request_date", "_order",
-    )
-
+# ---- bulk ------------------------------------------------------------------
 
 def bulk_records(responses: DataFrame, *, by_request_date: bool = True) -> DataFrame:
     """Usable bulk records as incoming bars with visibility and winning order.
@@ -294,7 +182,7 @@ def prevclose_definitions_diff(bars: DataFrame, responses: DataFrame) -> DataFra
     hist = last_per_key(
         hist.withColumn("_order", F.struct("fetched_at", "response_id", "pos")), schemas.BAR_KEY, F.col("_order")
     ).select(*schemas.BAR_KEY, F.col("prevclose").alias("history_prevclose"))
-    bulk = price_bulk_records(bars, bulk_records(responses, by_request_date=True), by_request_date=True) \
+    bulk = priced_winners(bars, bulk_records(responses)) \
         .select(*schemas.BAR_KEY, F.col("prevclose").alias("bulk_prevclose"))
     both = hist.join(bulk, schemas.BAR_KEY, "inner")
     return both.select(

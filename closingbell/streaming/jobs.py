@@ -23,6 +23,7 @@ from closingbell import schemas
 from closingbell.operators import catalog, prices
 from closingbell.operators.merge import upsert
 from closingbell.operators.responses import with_reason
+from closingbell.operators.timeline import priced_winners
 from closingbell.sources.responses import latest_per
 from closingbell.sources.tables import new_version_path
 
@@ -145,7 +146,7 @@ def stream_bulk_load(spark: SparkSession, bars: DataFrame, source: DataFrame,
             .write.mode("overwrite").parquet(_batch_path(out_dir, "skipped", batch_id))
         state = current_bars(spark, bars, out_dir, before_batch=batch_id)
         recs = prices.bulk_records(landed, by_request_date=False)
-        priced = prices.price_bulk_records(state, recs, by_request_date=False)
+        priced = priced_winners(state, recs)
         priced.select(*schemas.BARS.fieldNames(), "_order") \
             .write.mode("overwrite").parquet(_batch_path(out_dir, "bars", batch_id))
 

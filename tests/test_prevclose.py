@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from closingbell.operators import prices
+from closingbell.operators.timeline import priced_winners
 from closingbell.plans import loads
 
 from .builders import bar, bulk_bar, d, empty, response, responses_df
@@ -153,8 +154,7 @@ def test_prevclose_reads_no_later_versions_of_the_same_day(spark):
     rows = _bulk_responses() + [
         response("bulk", [bulk_bar("AAA", "2024-01-05", 99.0)], exchange="XA", request_date="2024-01-05"),
     ]
-    out = _prev(prices.price_bulk_records(
-        empty(spark, "bars"), prices.bulk_records(responses_df(spark, rows)), by_request_date=True))
+    out = _prev(priced_winners(empty(spark, "bars"), prices.bulk_records(responses_df(spark, rows))))
     assert out[("AAA", "2024-01-08")] == 99.0
     assert out[("AAA", "2024-01-05")] == 10.0
 
