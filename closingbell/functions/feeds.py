@@ -176,22 +176,23 @@ def with_checks(df, feed: str):
     ).drop("_mask")
 
 
-def with_any_feed_reason(df, name: str = "reason"):
+def with_any_feed_reason(df, name: str = "reason", feeds=FEEDS, *, keep_records: bool = False):
     """``df`` (responses of mixed feeds) with the first failing reason in column ``name``.
 
     Each row is decoded by its own feed's schema only; decoded records and
     defect masks are separate projections so every body is parsed once.
+    ``keep_records`` leaves each feed's records in a column ``_recs_FEED``.
     """
-    for f in FEEDS:
+    for f in feeds:
         df = df.withColumn(f"_recs_{f}", F.when(F.col("feed") == f, records(f, F.col("body"))))
-    for f in FEEDS:
+    for f in feeds:
         df = df.withColumn(f"_mask_{f}", defects(f, F.col(f"_recs_{f}")))
     status, body = F.col("status"), F.col("body")
     out = None
-    for f in FEEDS:
+    for f in feeds:
         expr = reason_of(f, status, body, F.col(f"_recs_{f}"), F.col(f"_mask_{f}"))
         out = F.when(F.col("feed") == f, expr) if out is None else out.when(F.col("feed") == f, expr)
     # an unknown feed is judged on its status and array shape alone
     generic = F.when(_bad_status(status), F.lit("status")).when(array_length(body).isNull(), F.lit("not_array"))
-    helpers = [f"_recs_{f}" for f in FEEDS] + [f"_mask_{f}" for f in FEEDS]
+    helpers = [f"_mask_{f}" for f in feeds] + ([] if keep_records else [f"_recs_{f}" for f in feeds])
     return df.withColumn(name, out.otherwise(generic)).drop(*helpers)

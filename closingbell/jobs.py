@@ -23,6 +23,7 @@ from closingbell.operators import prices as op
 from closingbell.operators import responses as orr
 from closingbell.plans import loads, nightly, requests
 from closingbell.plans.backfill import BulkBackfill
+from closingbell.plans.landed import load_landed_prices as apply_landed_prices
 from closingbell.sources import responses as sr
 from closingbell.sources.fetch import fetch_payloads, land
 from closingbell.sources.tables import is_folder, new_version_path, read_table, save_new_version, table_path
@@ -359,6 +360,25 @@ def load_history_exchange(spark, tables_dir, exchange: str = "ALL"):
     return _load_history(spark, tables_dir, chosen)
 
 
+def _report(rows: DataFrame, name: str, what: str) -> None:
+    """Write rows that a job returns beside its result, and log how many there are and where."""
+    path = new_version_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    n = rows.sparkSession.read.parquet(path).count()
+    if n:
+        _log.warning("%d %s, listed in %s", n, what, path)
+
+
+def load_landed_prices(spark, tables_dir):
+    """All landed histories and bulk days in the order they were fetched; returns the new bars.
+
+    Failed and skipped responses are written as rows to a table whose path the log names.
+    """
+    loaded = apply_landed_prices(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"), _t(spark, tables_dir, "responses"))
+    _report(loaded.not_stored, "landed_failures", "responses failed or were skipped")
+    return loaded.bars
+
+
 def load_bulk(spark, tables_dir, exchange: str = "ALL", start: str | None = None, end: str | None = None):
     """Backfill daily bars of whole exchanges from landed bulk responses; returns new bars."""
     return loads.load_bulk(

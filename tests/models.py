@@ -169,3 +169,38 @@ def stream_bulk(bars, responses):
         for w in writes:
             table[(w["exchange"], w["symbol"], w["tradedate"], w["freq"])] = w
     return table
+
+
+def landed_prices(bars, responses):
+    """Histories and bulk days applied one response at a time in fetch order."""
+    resp = landed(responses[responses["feed"].isin(["history", "splits", "bulk"])]).sort_values(["fetched_at", "response_id"])
+    splits = resp[resp["feed"] == "splits"].to_dict("records")
+    table = _table(bars)
+    days = {}
+    for ex, _, day, freq in table:
+        if freq == "D":
+            days.setdefault(ex, set()).add(day)
+    for r in resp.to_dict("records"):
+        if r["feed"] == "splits" or _none(r["exchange"]) is None or reason(r["feed"], r["status"], r["body"]) is not None:
+            continue
+        ex, writes = r["exchange"].upper(), []
+        if r["feed"] == "history":
+            same = [s for s in splits if (s["exchange"], s["symbol"], s["request_date"]) == (r["exchange"], r["symbol"], r["request_date"])
+                    and s["fetched_at"] <= r["fetched_at"]]
+            if _none(r["symbol"]) is None or not same or reason("splits", same[-1]["status"], same[-1]["body"]) is not None:
+                continue
+            prev = None
+            freq = r["freq"].upper() if isinstance(r["freq"], str) else None
+            for rec in json.loads(r["body"]):
+                writes.append(_bar_row(ex, r["symbol"].upper(), _date(rec["date"]), freq, rec, prev))
+                prev = _num(rec.get("close"))
+        else:
+            p = max((d for d in days.get(ex, ()) if d < r["request_date"]), default=None)
+            for rec in json.loads(r["body"]):
+                before = table.get((ex, rec["code"], p, "D"))
+                writes.append(_bar_row(ex, rec["code"], _date(rec["date"]), "D", rec, before and before["closepx"]))
+        for w in writes:
+            table[(w["exchange"], w["symbol"], w["tradedate"], w["freq"])] = w
+            if w["freq"] == "D":
+                days.setdefault(ex, set()).add(w["tradedate"])
+    return table
