@@ -23,9 +23,11 @@ from closingbell.operators import prices as op
 from closingbell.operators import responses as orr
 from closingbell.plans import loads, nightly, requests
 from closingbell.plans.backfill import BulkBackfill
+from closingbell.plans.calls import run_load_calls as carry_out_calls
 from closingbell.plans.landed import load_landed_prices as apply_landed_prices
 from closingbell.sources import responses as sr
 from closingbell.sources.fetch import fetch_payloads, land
+from closingbell.sources.replay import vendor_from
 from closingbell.sources.tables import is_folder, new_version_path, read_table, save_new_version, table_path
 from closingbell.streaming import jobs as sj
 from closingbell.streaming.jobs import read_stream
@@ -457,6 +459,22 @@ def fetch_responses(spark, tables_dir):
     return land(fetch_payloads(planned), new_version_path(spark, "responses"))
 
 
+def _vendor(spark, tables_dir):
+    """The vendor if its API root is set, else a stand-in that repeats the landed responses."""
+    root = spark.conf.get(VENDOR_ROOT_CONF, "") or ""
+    return root, fetch_payloads if root else vendor_from(_t(spark, tables_dir, "responses"))
+
+
+def run_load_calls(spark, tables_dir):
+    """Plan, fetch, land and load every logged price call; returns the outcome of each request.
+
+    The new bars and splits tables are written under the table root.
+    """
+    root, fetch = _vendor(spark, tables_dir)
+    names = ("load_calls", "exchanges", "tickers", "bars", "splits")
+    return carry_out_calls(*(_t(spark, tables_dir, n) for n in names), fetch, root).outcomes
+
+
 def nightly_refresh(spark, tables_dir):
     """Refresh exchanges, tickers of tracked exchanges and the latest landed bulk day."""
     return nightly.nightly_refresh(spark, _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),

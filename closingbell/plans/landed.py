@@ -34,6 +34,6 @@ def load_landed_prices(bars: DataFrame, splits: DataFrame, responses: DataFrame)
     heads = stage(ol.response_heads(landed), "landed_heads")
     order = fetch_order("pos")
     new_splits = save_new_version(prices.splits_upsert(splits, ol.split_rows(landed, order)), "splits")
-    versions = stage(ol.price_versions(landed, heads, fetch_order(), order), "landed_versions")
+    versions = stage(ol.price_versions(ol.let_in(landed, heads), fetch_order(), order), "landed_versions")
     incoming = stage(priced_winners(bars, versions).select(*schemas.BARS.fieldNames()), "landed_bars")
     return Loaded(save_new_version(prices.bars_upsert(bars, incoming), "bars"), new_splits, ol.not_stored(heads))

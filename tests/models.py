@@ -204,3 +204,62 @@ def landed_prices(bars, responses):
             if w["freq"] == "D":
                 days.setdefault(ex, set()).add(w["tradedate"])
     return table
+
+
+def _upper(v):
+    v = _none(v)
+    return v.upper() if isinstance(v, str) else None
+
+
+def load_calls(calls, bulk, history, bars, splits, responses):
+    """Calls carried out one after another; ``bulk`` and ``history`` are the requests of exchange calls.
+
+    Returns the outcomes as (call_id, feed, exchange, symbol, request_date, outcome, n_records), the bars and the splits.
+    """
+    answers = {}
+    for r in landed(responses).sort_values(["fetched_at", "response_id"]).to_dict("records"):
+        if r["feed"] in ("bulk", "history", "splits"):
+            key = (r["feed"], _upper(r["exchange"]), None if r["feed"] == "bulk" else _upper(r["symbol"]),
+                   _upper(r["freq"]) if r["feed"] == "history" else None, r["request_date"] if r["feed"] == "bulk" else None)
+            answers[key] = (r["status"], r["body"])
+    table, split_table, out = _table(bars), {(s["exchange"], s["symbol"], s["tradedate"]): s["ratio"] for s in splits.to_dict("records")}, []
+
+    def ask(feed, exchange, symbol=None, freq=None, day=None):
+        status, body = answers.get((feed, _upper(exchange), _upper(symbol), _upper(freq), day), (200, "[]"))
+        return json.loads(body) if reason(feed, status, body) is None else None
+
+    for call in calls.sort_values(["called_at", "call_id"]).to_dict("records"):
+        cid = call["call_id"]
+        if call["route"] == "bulk/range":
+            own = bulk[bulk["call_id"] == cid].sort_values("request_date").to_dict("records")
+            got = [(r["exchange"], r["request_date"], ask("bulk", r["exchange"], day=r["request_date"])) for r in own]
+            broken = any(recs is None for _, _, recs in got)
+            for ex, day, recs in got:
+                outcome = "failed" if recs is None else "skipped" if broken else "stored"
+                out.append((cid, "bulk", ex, None, day, outcome, len(recs) if outcome == "stored" else None))
+            for ex, day, recs in [] if broken else got:
+                if not recs:
+                    continue
+                p = max((d for (e, _, d, f) in table if e == ex and f == "D" and d < day), default=None)
+                before = {s: row["closepx"] for (e, s, d, f), row in table.items() if e == ex and f == "D" and d == p}
+                for rec in recs:
+                    table[(ex, rec["code"], _date(rec["date"]), "D")] = _bar_row(ex, rec["code"], _date(rec["date"]), "D", rec, before.get(rec["code"]))
+            continue
+        if call["route"] == "history/symbol":
+            named = _none(call["exchange"]) is not None and _none(call["symbol"]) is not None
+            own = [(_upper(call["exchange"]), _upper(call["symbol"]), _none(call["freq"]) or "d")] if named else []
+        else:
+            own = history[history["call_id"] == cid][["exchange", "symbol", "freq"]].itertuples(index=False)
+        for ex, symbol, freq in own:
+            ratios, recs = ask("splits", ex, symbol), ask("history", ex, symbol, freq)
+            out.append((cid, "splits", ex, symbol, None, "failed" if ratios is None else "stored", None if ratios is None else len(ratios)))
+            outcome = "skipped" if ratios is None else "failed" if recs is None else "stored"
+            out.append((cid, "history", ex, symbol, None, outcome, len(recs) if outcome == "stored" else None))
+            for s in ratios or []:
+                split_table[(ex, symbol.upper(), _date(s["date"]))] = s.get("split")
+            prev = None
+            for rec in recs if outcome == "stored" else []:
+                row = _bar_row(ex, symbol.upper(), _date(rec["date"]), freq.upper(), rec, prev)
+                table[(ex, symbol.upper(), row["tradedate"], freq.upper())] = row
+                prev = _num(rec.get("close"))
+    return out, table, split_table
