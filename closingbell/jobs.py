@@ -21,7 +21,7 @@ from closingbell.operators import catalog as oc
 from closingbell.operators import feeds as of
 from closingbell.operators import prices as op
 from closingbell.operators import responses as orr
-from closingbell.plans import loads, nightly, requests
+from closingbell.plans import backfill_runs, loads, nightly, requests
 from closingbell.plans.backfill import BulkBackfill
 from closingbell.plans.calls import run_load_calls as carry_out_calls
 from closingbell.plans.landed import load_landed_prices as apply_landed_prices
@@ -407,6 +407,11 @@ def bulk_day_by_day(spark, tables_dir, exchange: str = "ALL", start: str | None
     )
 
 
+def bulk_load_report(spark, tables_dir):
+    """What each landed backfill run committed, where it stopped and which previous closes were stale."""
+    return backfill_runs.bulk_load_report(_t(spark, tables_dir, "backfill_responses"), _t(spark, tables_dir, "bars"))
+
+
 # ---- streams ---------------------------------------------------------------------------
 
 def _stream_source(spark, tables_dir, name):

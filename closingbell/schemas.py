@@ -60,6 +60,11 @@ LOAD_CALLS = _struct(
     ("today", D),
 )
 
+BACKFILL_RESPONSES = _struct(
+    ("response_id", T.LongType()), ("backfill_id", T.LongType()), ("exchange", S), ("request_date", D),
+    ("fetched_at", T.TimestampType()), ("status", T.IntegerType()), ("body", S), ("error", S),
+)
+
 TABLES = {
     "exchanges": EXCHANGES,
     "tickers": TICKERS,
@@ -68,6 +73,7 @@ TABLES = {
     "responses": RESPONSES,
     "catalog_actions": CATALOG_ACTIONS,
     "load_calls": LOAD_CALLS,
+    "backfill_responses": BACKFILL_RESPONSES,
 }
 
 # Ticker types that the price loads and the ticker list consider, compared as exact text.

@@ -263,3 +263,44 @@ def load_calls(calls, bulk, history, bars, splits, responses):
                 table[(ex, symbol.upper(), row["tradedate"], freq.upper())] = row
                 prev = _num(rec.get("close"))
     return out, table, split_table
+
+
+def _runs(responses):
+    """Each backfill run's answers by request date, in the order in which runs are loaded."""
+    resp = landed(responses).sort_values(["fetched_at", "response_id"])
+    first = resp.groupby("backfill_id")["fetched_at"].min()
+    for run in sorted(first.index, key=lambda b: (first[b], b)):
+        own = resp[resp["backfill_id"] == run]
+        yield run, [(day, own[own["request_date"] == day].to_dict("records")) for day in sorted(set(own["request_date"]))]
+
+
+def backfills(bars, responses, alone=False):
+    """Backfill runs one after another, day by day; with ``alone`` each on the stored bars, for its report.
+
+    Returns the table and, per run, (id, days committed, records stored, stale symbols, stopped on).
+    """
+    table, report = _table(bars), []
+    for run, days in _runs(responses):
+        table = _table(bars) if alone else table
+        committed, stored, stale, stopped = 0, 0, set(), None
+        for day, answers in days:
+            good = [(r, reason("bulk", r["status"], r["body"]) is None) for r in answers]
+            latest = {r["exchange"].upper(): ok for r, ok in good}
+            if not all(latest.values()):
+                stopped = day
+                break
+            writes = []
+            for ex in latest:
+                p = max((d for (e, _, d, f) in table if e == ex and f == "D" and d < day), default=None)
+                for r in [r for r, ok in good if ok and r["exchange"].upper() == ex]:
+                    for rec in json.loads(r["body"]):
+                        before, own = table.get((ex, rec["code"], p, "D")), _date(rec["date"])
+                        close = before and before["closepx"]
+                        writes.append(_bar_row(ex, rec["code"], own, "D", rec, close))
+                        if own < day and close is not None and p >= own:
+                            stale.add((ex, rec["code"]))
+            for w in writes:
+                table[(w["exchange"], w["symbol"], w["tradedate"], w["freq"])] = w
+            committed, stored = committed + 1, stored + len(writes)
+        report.append((run, committed, stored, len(stale), stopped))
+    return table, report
