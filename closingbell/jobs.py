@@ -412,7 +412,7 @@ def bulk_load_report(spark, tables_dir):
     return backfill_runs.bulk_load_report(_t(spark, tables_dir, "backfill_responses"), _t(spark, tables_dir, "bars"))
 
 
-# ---- streams ---------------------------------------------------------------------------
+# ---- streams: with ``out_dir`` a stopped stream goes on where it was ------------------------
 
 def _stream_source(spark, tables_dir, name):
     """The table as a stream of files, whether it is a folder of part files or a single file."""
@@ -422,26 +422,26 @@ def _stream_source(spark, tables_dir, name):
     return read_stream(spark, tables_dir, name, f"{name}.parquet")
 
 
-def stream_response_validation(spark, tables_dir):
+def stream_response_validation(spark, tables_dir, out_dir: str | None = None):
     """Validate landed responses as a stream; returns every response classified."""
-    return sj.stream_response_validation(spark, _stream_source(spark, tables_dir, "responses"))
+    return sj.stream_response_validation(spark, _stream_source(spark, tables_dir, "responses"), out_dir)
 
 
-def stream_ticker_actions(spark, tables_dir):
+def stream_ticker_actions(spark, tables_dir, out_dir: str | None = None):
     """Apply ticker commands as a stream; returns the current ticker catalog."""
     return sj.stream_ticker_actions(spark, _t(spark, tables_dir, "tickers"),
-                                    _stream_source(spark, tables_dir, "catalog_actions"))
+                                    _stream_source(spark, tables_dir, "catalog_actions"), out_dir)
 
 
-def stream_bulk_load(spark, tables_dir):
+def stream_bulk_load(spark, tables_dir, out_dir: str | None = None):
     """Apply bulk responses to bars as a stream; returns the bars after the stream."""
-    return sj.stream_bulk_load(spark, _t(spark, tables_dir, "bars"), _stream_source(spark, tables_dir, "responses"))
+    return sj.stream_bulk_load(spark, _t(spark, tables_dir, "bars"), _stream_source(spark, tables_dir, "responses"), out_dir)
 
 
-def stream_history_load(spark, tables_dir):
+def stream_history_load(spark, tables_dir, out_dir: str | None = None):
     """Apply landed histories and splits as a stream; returns the bars after the stream."""
     return sj.stream_history_load(spark, _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"),
-                                  _stream_source(spark, tables_dir, "responses"))
+                                  _stream_source(spark, tables_dir, "responses"), out_dir)
 
 
 # ---- fetching, nightly run, definitions ------------------------------------------------

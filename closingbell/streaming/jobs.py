@@ -18,14 +18,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from closingbell import schemas
 from closingbell.operators import catalog, prices
 from closingbell.operators.merge import upsert
 from closingbell.operators.responses import with_reason
-from closingbell.operators.timeline import priced_winners
-from closingbell.sources.responses import latest_per
-from closingbell.sources.tables import new_version_path
+from closingbell.operators.landed import landed_records, price_versions, response_heads
+from closingbell.operators.timeline import with_previous_closes
+from closingbell.sources.commits import CommitLog
+from closingbell.sources.responses import fetch_order, latest_per
+from closingbell.sources.tables import new_version_path, stage
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None) -> DataFrame:
@@ -128,41 +131,59 @@ def current_tickers(spark: SparkSession, tickers: DataFrame, out_dir: str) -> Da
 
 # ---- bulk days ----------------------------------------------------------------------
 
-def stream_bulk_load(spark: SparkSession, bars: DataFrame, source: DataFrame,
-                     out_dir: str | None = None) -> DataFrame:
-    """Apply bulk responses to bars as they land, each against the table as it stands.
+class BulkStream:
+    """The bars table under a stream of bulk responses, as if they were applied one by one in fetch order.
 
-    Within a batch, responses take effect in (fetched_at, response_id) order,
-    each seeing the bars left by the earlier ones; batches apply in arrival
-    order. Unusable responses are skipped and written to ``skipped``.
+    Responses may arrive late or twice. Three logs under ``out_dir`` keep what was applied: the answers,
+    their records as versions, and the bars these gave. A batch prices its exchanges again from its
+    first fetch on, since every later load may have seen other closes; in the usual case, in which
+    nothing later has been applied, that is the batch alone.
     """
-    out_dir = out_dir or new_version_path(spark, "bulk_stream")
-    bulk = source.where(F.col("feed") == "bulk")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.dropDuplicates(["response_id"])
-        checked = with_reason(landed)
-        checked.where(~F.col("ok")).select("response_id", "request_id", "exchange", "request_date", "reason") \
-            .write.mode("overwrite").parquet(_batch_path(out_dir, "skipped", batch_id))
-        state = current_bars(spark, bars, out_dir, before_batch=batch_id)
-        recs = prices.bulk_records(landed, by_request_date=False)
-        priced = priced_winners(state, recs)
-        priced.select(*schemas.BARS.fieldNames(), "_order") \
-            .write.mode("overwrite").parquet(_batch_path(out_dir, "bars", batch_id))
-
-    _run(bulk, out_dir, handle)
-    return current_bars(spark, bars, out_dir)
-
-
-def current_bars(spark: SparkSession, bars: DataFrame, out_dir: str, before_batch: int | None = None) -> DataFrame:
-    """Stored bars with every committed batch of a bulk stream applied in batch order."""
-    written = _read_batches(spark, out_dir, "bars")
-    if written is None:
-        return bars.select(*schemas.BARS.fieldNames())
-    if before_batch is not None:
-        written = written.where(F.col("batch") < before_batch)
-    winners = latest_per(written, schemas.BAR_KEY, F.struct("batch", "_order"))
-    return prices.bars_upsert(bars, winners.select(*schemas.BARS.fieldNames()))
+    def __init__(self, spark: SparkSession, bars: DataFrame, out_dir: str):
+        place = StructType.fromDDL("_vis struct<fetched_at: timestamp, response_id: bigint>, "
+                                   "_order struct<fetched_at: timestamp, response_id: bigint, pos: int>")
+        order = StructType([place["_order"]])
+        days = StructType([StructField("request_date", DateType())])
+        self.bars = bars
+        self.answers = CommitLog(spark, f"{out_dir}/answers", "response_id long, request_id string, exchange string, request_date date, reason string")
+        self.versions = CommitLog(spark, f"{out_dir}/versions", StructType(schemas.BARS.fields + days.fields + place.fields), ("exchange", "tradedate"))
+        self.priced = CommitLog(spark, f"{out_dir}/bars", StructType(schemas.BARS.fields + order.fields), ("exchange", "tradedate"))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Apply one batch; doing so again after a stop changes nothing."""
+        if number in self.answers:
+            return
+        known = self.answers.rows().select("response_id")
+        landed = stage(landed_records(batch), "stream_records").join(known, "response_id", "left_anti")
+        self.versions.add(number, price_versions(landed, fetch_order(), fetch_order("pos")))
+        versions = self.versions.rows()
+        since = versions.where(F.col("step") == number).groupBy("exchange").agg(F.min("_vis").alias("_since"))
+        versions = versions.join(since, "exchange")
+        winners = latest_per(versions.where("_vis >= _since"), schemas.BAR_KEY, F.col("_order")).drop("step", "_since")
+        self.priced.add(number, with_previous_closes(self.bars, versions, winners, schemas.BAR_KEY))
+        self.answers.add(number, response_heads(landed))
+
+    def skipped(self) -> DataFrame:
+        """The unusable responses, which changed nothing."""
+        return self.answers.rows().where("reason is not null").drop("step")
+
+    def current(self) -> DataFrame:
+        """The bars table with everything applied so far."""
+        last = latest_per(self.priced.rows(), schemas.BAR_KEY, F.struct("_order", "step"))
+        return prices.bars_upsert(self.bars, last.select(*schemas.BARS.fieldNames()))
+
+
+def stream_bulk_load(spark: SparkSession, bars: DataFrame, source: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Apply bulk responses to bars as they land; however they are dealt into batches, the end is the same.
+
+    Each is priced against the table as the responses fetched before it leave it. With ``out_dir`` a
+    stopped stream goes on where it was.
+    """
+    out_dir = out_dir or new_version_path(spark, "bulk_stream")
+    state = BulkStream(spark, bars, out_dir)
+    _run(source.where(F.col("feed") == "bulk"), out_dir, state.apply)
+    return state.current()
 
 
 # ---- history --------------------------------------------------------------------------

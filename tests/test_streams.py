@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
-from closingbell import jobs
+import pytest
+from pyspark.sql import functions as F
+
+from closingbell import jobs, schemas
+from closingbell.sources.commits import CommitLog
 from closingbell.sources.tables import read_table
 from closingbell.streaming import jobs as sj
 
 from . import models
+from .builders import bars_df, bulk_bar, response, responses_df
 from .helpers import rows, spark_rows
 
 
@@ -62,3 +67,51 @@ def test_restarted_stream_resumes_without_repeats(spark, sf001):
     again = run()
     batch = jobs.load_history(spark, sf001)
     assert spark_rows(_cols(resumed, batch)) == spark_rows(batch) == spark_rows(_cols(again, batch))
+
+
+def test_bulk_stream_does_not_depend_on_its_batches(spark, sf001):
+    """Late responses, corrections and copies that land again give the table that fetch order gives."""
+    responses = read_table(spark, sf001, "responses").where("feed = 'bulk'").toPandas()
+    bars = read_table(spark, sf001, "bars").where("exchange in ('US', 'CDX')")
+    responses = responses[responses["exchange"].str.upper().isin(["US", "CDX"])]
+    want = models.stream_bulk(bars.toPandas(), responses)
+    for seed in (1, 2):
+        shuffled = responses.sample(frac=1, random_state=seed)
+        parts = [shuffled[i::3] for i in range(3)] + [shuffled[:10]]
+        out_dir = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+        for number, part in enumerate(parts):
+            state = sj.BulkStream(spark, bars, out_dir)  # as after a restart
+            batch = read_table(spark, sf001, "responses").where(F.col("response_id").isin(part["response_id"].tolist()))
+            state.apply(batch, number)
+            state.apply(batch, number)
+        assert spark_rows(state.current()) == rows([tuple(r[c] for c in schemas.BARS.fieldNames()) for r in want.values()])
+
+
+def test_a_stopped_bulk_batch_is_finished(spark, monkeypatch):
+    # made-up responses; the stream stops at each write of its second batch in turn
+    landed = [response("bulk", [bulk_bar("AAA", day, close)], exchange="XA", request_date=day)
+              for day, close in (("2024-01-08", 2.0), ("2024-01-09", 3.0), ("2024-01-10", 4.0))]
+    landed.append(response("bulk", None, exchange="XA", request_date="2024-01-11", status=500))
+    bars = bars_df(spark, [("XA", "AAA", "2024-01-05", "D", 1.0)])
+    write = CommitLog._write
+    for stop in range(3):
+        out_dir = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+        sj.BulkStream(spark, bars, out_dir).apply(responses_df(spark, landed[1:2]), 0)
+        writes = []
+
+        def stopping(log, *args):
+            writes.append(log)
+            if len(writes) > stop:
+                raise KeyboardInterrupt
+            write(log, *args)
+
+        second = responses_df(spark, [landed[0], *landed[2:]])
+        monkeypatch.setattr(CommitLog, "_write", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            sj.BulkStream(spark, bars, out_dir).apply(second, 1)
+        monkeypatch.setattr(CommitLog, "_write", write)
+        state = sj.BulkStream(spark, bars, out_dir)
+        state.apply(second, 1)
+        assert {(r.tradedate.day, r.closepx, r.prevclose) for r in state.current().collect()} == {
+            (5, 1.0, None), (8, 2.0, 1.0), (9, 3.0, 2.0), (10, 4.0, 3.0)}
+        assert [r.reason for r in state.skipped().collect()] == ["status"]
