@@ -22,7 +22,7 @@ from closingbell.operators import feeds as of
 from closingbell.operators import prices as op
 from closingbell.operators import responses as orr
 from closingbell.plans import backfill_runs, loads, nightly, requests
-from closingbell.plans.backfill import BulkBackfill
+from closingbell.plans import backfill as pb
 from closingbell.plans.calls import run_load_calls as carry_out_calls
 from closingbell.plans.landed import load_landed_prices as apply_landed_prices
 from closingbell.sources import responses as sr
@@ -401,12 +401,22 @@ def bulk_prevclose(spark, tables_dir, exchange: str = "ALL", start: str | None =
 def bulk_day_by_day(spark, tables_dir, exchange: str = "ALL", start: str | None = None,
                     end: str | None = None, run_dir: str | None = None):
     """The bulk backfill one committed day at a time (resumable with ``run_dir``)."""
-    return BulkBackfill(spark, run_dir).run(
+    return pb.BulkBackfill(spark, run_dir).run(
         _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "responses"),
         exchange, start, end,
     )
 
 
+def load_backfills(spark, tables_dir, run_dir: str | None = None):
+    """All landed backfill runs, day by day; returns the new bars (resumable with ``run_dir``).
+
+    Runs that ended early are written as rows to a table whose path the log names.
+    """
+    new_bars, ended = pb.load_backfills(_t(spark, tables_dir, "bars"), _t(spark, tables_dir, "backfill_responses"), run_dir)
+    _report(ended, "ended_backfills", "backfill runs ended early")
+    return new_bars
+
+
 def bulk_load_report(spark, tables_dir):
     """What each landed backfill run committed, where it stopped and which previous closes were stale."""
     return backfill_runs.bulk_load_report(_t(spark, tables_dir, "backfill_responses"), _t(spark, tables_dir, "bars"))

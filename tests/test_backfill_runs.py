@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from closingbell import jobs, schemas
-from closingbell.plans import backfill_runs
+from closingbell.plans import backfill, backfill_runs
+from closingbell.sources.commits import CommitLog
 
 from . import models
 from .builders import bars_df, bulk_bar, d, empty
@@ -53,3 +56,48 @@ def test_report_of_stale_records_and_stopped_runs(spark):
     frame = pd.DataFrame(LANDED, columns=schemas.BACKFILL_RESPONSES.fieldNames())
     assert rows(got) == rows(models.backfills(bars_df(spark, STORED).toPandas(), frame, alone=True)[1])
     assert backfill_runs.bulk_load_report(empty(spark, "backfill_responses"), empty(spark, "bars")).collect() == []
+
+
+def table_rows(table):
+    return rows([tuple(r[c] for c in schemas.BARS.fieldNames()) for r in table.values()])
+
+
+def test_all_runs_equal_those_made_day_by_day(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    want, _ = models.backfills(models.read(tables, "bars"), models.read(tables, "backfill_responses"))
+    assert spark_rows(jobs.load_backfills(spark, tables)) == table_rows(want)
+
+
+def test_backfills_stopped_at_any_write_go_on(spark, monkeypatch):
+    landed, stored = spark.createDataFrame(LANDED, schemas.BACKFILL_RESPONSES), bars_df(spark, STORED)
+    want, _ = models.backfills(stored.toPandas(), pd.DataFrame(LANDED, columns=schemas.BACKFILL_RESPONSES.fieldNames()))
+    run_dir, write, stops = tempfile.mkdtemp(prefix="backfill-", dir="/tmp"), CommitLog._write, []
+
+    def once(log, *args):
+        if len(stops) % 2 == 0:  # every other write never happens
+            stops.append(args[0])
+            raise KeyboardInterrupt
+        stops.append(args[0])
+        write(log, *args)
+
+    monkeypatch.setattr(CommitLog, "_write", once)
+    for _ in range(20):
+        try:
+            bars, ended = backfill.load_backfills(stored, landed, run_dir)
+            break
+        except KeyboardInterrupt:
+            continue
+    assert len(stops) >= 10 and spark_rows(bars) == table_rows(want)
+    assert {(r.backfill_id, r.stopped_on) for r in ended.collect()} == {(7, d("2024-01-11")), (4, d("2024-01-10"))}
+
+
+def test_days_read_few_files_however_many_came_before(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    table = backfill.CommittedDays(empty(spark, "bars"), tempfile.mkdtemp(prefix="backfill-", dir="/tmp"), merge_every=5)
+    for i, day in enumerate(days):
+        record = bars_df(spark, [("XA", "AAA", day.isoformat(), "D", 1.0 + i)]).withColumn("_order", F.lit(0))
+        table.commit(i, day, record, [("XA", day)])
+    assert len(table.log._standing()) <= len(days) // 5 + 5
+    again = backfill.CommittedDays(empty(spark, "bars"), table.log.folder.removesuffix("/days"), merge_every=5)
+    got = {r.tradedate: (r.closepx, r.prevclose) for r in again.current().collect()}
+    assert got == {day: (1.0 + i, float(i) if i else None) for i, day in enumerate(days)}
