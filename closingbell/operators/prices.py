@@ -12,16 +12,16 @@ Two definitions of ``prevclose`` coexist, as in the loads that produce them:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.operators import feeds as pf
 from closingbell.operators.merge import fits_broadcast, last_per_key, upsert
 from closingbell.functions.feeds import with_checks
-from closingbell.operators.responses import with_reason
+from closingbell.operators.landed import gated, landed_records, requests_not_stored, response_heads
 from closingbell.operators.timeline import priced_winners
-from closingbell.sources.responses import fetch_order, latest_per, of_feeds
+from closingbell.sources.responses import of_feeds
 
 _B = schemas.BARS.fieldNames()
 _PRICES = ["openpx", "closepx", "high", "low", "tottrdqty", "adjclosepx"]
@@ -95,19 +95,10 @@ def history_gate(responses: DataFrame) -> DataFrame:
     response before each history response decides.
     """
     heads = ["response_id", "request_id", "feed", "exchange", "symbol", "request_date", "fetched_at"]
-    splits = with_checks(of_feeds(responses, "splits", once=False), "splits").select(
-        *heads, F.col("_reason").isNull().alias("ok"), F.lit(0).alias("_kind")).dropDuplicates(["response_id"])
+    splits = with_checks(of_feeds(responses, "splits", once=False), "splits").select(*heads, F.col("_reason").alias("reason"))
     # history bodies are not decoded here: only usable ones ever yield bars
-    history = of_feeds(responses, "history", once=False).select(
-        *heads, F.lit(None).cast("boolean").alias("ok"), F.lit(1).alias("_kind")).dropDuplicates(["response_id"])
-
-    line = splits.unionByName(history)
-    w = Window.partitionBy("exchange", "symbol", "request_date").orderBy("fetched_at", "_kind", "response_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_split_ok = F.last(F.when(F.col("_kind") == 0, F.col("ok")), ignorenulls=True).over(w)
-    keyed = F.col("exchange").isNotNull() & F.col("symbol").isNotNull()
-    return line.withColumn("gated", F.coalesce(last_split_ok & keyed, F.lit(False))) \
-        .where(F.col("_kind") == 1).drop("_kind")
+    history = of_feeds(responses, "history", once=False).select(*heads, F.lit(None).cast("string").alias("reason"))
+    return gated(splits.unionByName(history).dropDuplicates(["response_id"]))
 
 
 def history_incoming(responses: DataFrame) -> DataFrame:
@@ -132,23 +123,12 @@ def load_history_bars(bars: DataFrame, responses: DataFrame, *, stage_as=None) -
 
 
 def history_load_failures(responses: DataFrame) -> DataFrame:
-    """History and splits requests a history load could not store.
+    """History and splits requests a history load could not store: ``failed``, or ``skipped`` for their splits.
 
-    ``failed``: the request's latest response is not usable. ``skipped``: a
-    history request whose latest response is usable but not gated by a usable
-    splits response.
+    Bodies are decoded where they are read; only what is known of a response goes on.
     """
-    landed = responses.where(F.col("feed").isin("history", "splits"))
-    latest = latest_per(with_reason(landed), ["request_id"], fetch_order())
-    failed = latest.where(~F.col("ok")).select(
-        "request_id", "feed", "exchange", "symbol", "request_date", F.lit("failed").alias("reason")
-    )
-    gate = history_gate(responses).select("response_id", "gated")
-    skipped = latest.where(F.col("ok") & (F.col("feed") == "history")).join(gate, "response_id", "inner") \
-        .where(~F.col("gated")).select(
-            "request_id", "feed", "exchange", "symbol", "request_date", F.lit("skipped").alias("reason")
-        )
-    return failed.unionByName(skipped)
+    landed = landed_records(responses.where(F.col("feed").isin("history", "splits")))
+    return requests_not_stored(response_heads(landed))
 
 
 # ---- splits ----------------------------------------------------------------

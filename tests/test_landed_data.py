@@ -59,3 +59,13 @@ def test_nightly_refresh_loads_the_exchanges_tracked_before(spark, as_folders):
     assert set(report) == {"exchanges", "tickers", "bulk"}
     if report["bulk"].status == "ok":
         assert report["bulk"].rows > read_table(spark, tables, "bars").count()
+
+
+def test_bodies_stay_where_they_are_read(spark, sf001):
+    """No exchange of a plan carries response bodies, the bulk of what lands."""
+    for job in (jobs.validate_responses, jobs.retry_requests, jobs.response_summary, jobs.bulk_day_coverage, jobs.history_load_failures):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan()
+        text = plan.toString()
+        for line in text.splitlines():
+            if "HashAggregate(keys=" in line or "SortAggregate(key=" in line:
+                assert "body#" not in line, f"{job.__name__}: {line[:200]}"
