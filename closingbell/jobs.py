@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from closingbell import schemas
 from closingbell.operators import bars as ob
 from closingbell.operators import catalog as oc
+from closingbell.operators import counts as ocn
 from closingbell.operators import feeds as of
 from closingbell.operators import prices as op
 from closingbell.operators import responses as orr
-from closingbell.plans import backfill_runs, loads, nightly, requests
+from closingbell.plans import backfill_runs, fetching, loads, nightly, requests
 from closingbell.plans import backfill as pb
 from closingbell.plans.calls import run_load_calls as carry_out_calls
 from closingbell.plans.landed import load_landed_prices as apply_landed_prices
 from closingbell.sources import responses as sr
 from closingbell.sources.fetch import fetch_payloads, land
 from closingbell.sources.replay import vendor_from
-from closingbell.sources.tables import is_folder, new_version_path, read_table, save_new_version, table_path
+from closingbell.sources.tables import is_folder, new_version_path, read_table, save_new_version, stage, table_path
 from closingbell.streaming import jobs as sj
 from closingbell.streaming.jobs import read_stream
 
@@ -123,6 +124,13 @@ def bars_count_approx(spark, tables_dir):
     return ob.bars_count_approx(_t(spark, tables_dir, "bars"))
 
 
+def bars_count_by_load(spark, tables_dir):
+    """Symbols (estimated) and bars of an exchange after each of its landed bulk days."""
+    bars = _t(spark, tables_dir, "bars")
+    counts = stage(ocn.count_slices(bars), "bar_counts")
+    return ocn.counts_by_load(counts, bars, _t(spark, tables_dir, "responses"))
+
+
 def bars_size_by_year(spark, tables_dir):
     """Rows and distinct symbols per exchange, frequency and year."""
     return ob.bars_size_by_year(_t(spark, tables_dir, "bars"))
@@ -480,6 +488,20 @@ def _vendor(spark, tables_dir):
     return root, fetch_payloads if root else vendor_from(_t(spark, tables_dir, "responses"))
 
 
+def resume_price_fetches(spark, tables_dir, landing: str | None = None, per_second: float = 10):
+    """The requests of the logged price calls that have no usable answer yet.
+
+    If the vendor's API root is set they are fetched, at ``per_second`` requests a second, and land in
+    ``landing``; those that stay open are returned. Repeat with the same ``landing`` to go on after a stop.
+    """
+    tables = [_t(spark, tables_dir, n) for n in ("load_calls", "exchanges", "tickers", "responses")]
+    root = spark.conf.get(VENDOR_ROOT_CONF, "") or ""
+    if not root:
+        return fetching.open_requests(*tables)
+    return fetching.resume_price_fetches(*tables, lambda r: fetch_payloads(r, per_second=per_second),
+                                         landing or new_version_path(spark, "responses"), root)
+
+
 def run_load_calls(spark, tables_dir):
     """Plan, fetch, land and load every logged price call; returns the outcome of each request.
 
