@@ -24,7 +24,8 @@ from closingbell.llm.common import add_columns, map_batches, small
 from closingbell.sources.tables import stage
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select|object)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<=/)>"  # an empty drawing
+    r"|<(script|style|noscript|template|textarea|iframe|svg|title|select|object)(?=[\s/>]|\Z)(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</[^>]*>",
     re.IGNORECASE | re.DOTALL,
 )

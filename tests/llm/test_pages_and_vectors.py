@@ -39,6 +39,19 @@ def test_elements_around_the_article_are_not_aside(page):
     assert main_text(read_page(page)) == "Story"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><p>Intro</p><svg/><p>Rest</p></article>", "Intro\n\nRest"),
+        ("<article><p>Intro</p><svg class='a>b' /><p>Rest</p><svg><text>no</text></svg></article>", "Intro\n\nRest"),
+        ("<article><title-bar>Hello</title-bar><p>B</p></article>", "Hello\n\nB"),
+        ("<article><p>A</p><script src='x'/>no</script><p>B</p></article>", "A\n\nB"),
+    ],
+)
+def test_article_text_that_looks_like_something_else(page, text):
+    assert main_text(read_page(page)) == text
+
+
 def test_odd_pages_leave_a_host_its_template(spark):
     page = "<html><body><div><p>Our menu</p></div><div><p>Story {n}</p></div><div><p>All rights reserved</p></div></body></html>"
     odd = [None, "", "<html><body><h1>Not found</h1></body></html>", "<p>All rights reserved</p><p>Our menu</p>"]
