@@ -513,9 +513,10 @@ def run_load_calls(spark, tables_dir):
 
 
 def nightly_refresh(spark, tables_dir):
-    """Refresh exchanges, tickers of tracked exchanges and the latest landed bulk day."""
-    return nightly.nightly_refresh(spark, _t(spark, tables_dir, "exchanges"), _t(spark, tables_dir, "tickers"),
-               _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "responses"))
+    """Refresh exchanges, tickers of tracked exchanges and the latest bulk day, fetched anew if the vendor's API root is set."""
+    root = spark.conf.get(VENDOR_ROOT_CONF, "") or ""
+    return nightly.nightly_refresh(spark, *(_t(spark, tables_dir, n) for n in ("exchanges", "tickers", "bars", "responses")),
+                                   fetcher=fetch_payloads if root else None, vendor_root=root)
 
 
 def prevclose_definitions_diff(spark, tables_dir):
