@@ -27,7 +27,8 @@ class LanguageModel:
     """``step`` holds, per language, the next state doubled, plus 1 where a phrase ends."""
 
     languages: list[str]
-    symbols: np.ndarray  # symbol of each code point; 0 for those in no labelled text
+    symbols: list[np.ndarray]  # per language, the symbol of each code point
+    width: int  # number of symbols
     step: list[np.ndarray]
     cost: np.ndarray  # of one phrase
 
@@ -66,42 +67,48 @@ def suffix_automaton(text: list[int], width: int) -> np.ndarray:
     return table
 
 
-def fit(texts: dict[str, str], letters: int = 62) -> LanguageModel:
-    """Build the automata; the ``letters`` most frequent characters of each language are told apart."""
-    counts = {c: 0 for t in texts.values() for c in t}
-    for text in texts.values():
-        chars, number = np.unique(np.array(list(text)), return_counts=True)
-        for c, n in zip(chars.tolist(), number.tolist(), strict=True):
-            counts[c] += n / len(text)
-    alphabet = sorted(counts, key=lambda c: (-counts[c], c))[:letters]
-    # letters of no labelled text are symbol 0; whatever is no letter counts as a space
-    symbols = np.full(0x110000, alphabet.index(" ") + 1 if " " in alphabet else 0, np.uint8)
-    symbols[[i for i in range(0x110000) if chr(i).isalpha()]] = 0
-    for i, c in enumerate(alphabet):
+UNKNOWN, GAP = 0, 1  # symbols of letters that a language's text lacks, and of all that is no letter
+
+
+def alphabet(text: str, letters: int, shared: int) -> np.ndarray:
+    """The symbol of each code point in the language of ``text``.
+
+    The most frequent letters have a symbol each. Where there are more than ``letters``, as in Chinese,
+    the others are dealt to ``shared`` symbols, so that rare letters still count as known.
+    """
+    chars, number = np.unique(np.array(list(text)), return_counts=True)
+    ranked = [c for _, c in sorted(zip((-number).tolist(), chars.tolist(), strict=True)) if c.isalpha()]
+    own = len(ranked) if len(ranked) <= letters else letters - shared
+    symbols = np.full(0x110000, GAP, np.uint8)
+    symbols[[i for i in range(0x110000) if chr(i).isalpha()]] = UNKNOWN
+    for i, c in enumerate(ranked):
         for form in {c, c.upper()}:
             if len(form) == 1:
-                symbols[ord(form)] = i + 1
-    width = len(alphabet) + 2  # one symbol for all other characters, one that fills up short blocks
+                symbols[ord(form)] = GAP + 1 + (i if i < own else own + ord(c) % shared)
+    return symbols
+
+
+def fit(texts: dict[str, str], letters: int = 62, shared: int = 16) -> LanguageModel:
+    """Build the automaton of each language over an alphabet of its own, with at most ``letters`` symbols."""
+    symbols = [alphabet(text, letters, shared) for text in texts.values()]
+    width = 1 + max(int(s.max()) for s in symbols)
     steps = []
-    for text in texts.values():
-        codes = symbols[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-        table = suffix_automaton(codes.tolist(), width)
-        table[:, 0] = -1
-        step = np.where(table < 0, 1, table * 2).astype(np.int32)
-        step[:, width - 1] = np.arange(len(table)) * 2
-        steps.append(step.ravel())
+    for text, own in zip(texts.values(), symbols, strict=True):
+        table = suffix_automaton(own[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].tolist(), width)
+        table[:, UNKNOWN] = -1
+        steps.append(np.where(table < 0, 1, table * 2).astype(np.int32).ravel())
     cost = np.log2([max(2, len(t)) for t in texts.values()])
-    return LanguageModel(list(texts), symbols, steps, cost)
+    return LanguageModel(list(texts), symbols, width, steps, cost)
 
 
 def phrases(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Phrases of each text in each language; long texts are parsed in blocks of ``BLOCK`` characters."""
-    width = int(model.symbols.max()) + 2
-    codes = model.symbols[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")]
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    again = (codes[1:] == model.symbols[32]) & (codes[:-1] == codes[1:]) & (owner[1:] == owner[:-1])
-    kept = np.concatenate([[True], ~again])
-    codes, sizes = codes[kept], np.bincount(owner[kept], minlength=len(texts))
+    gap = model.symbols[0][points] == GAP
+    kept = np.concatenate([[True], ~(gap[1:] & gap[:-1] & (owner[1:] == owner[:-1]))])
+    codes = [symbols[points[kept]] for symbols in model.symbols]
+    sizes = np.bincount(owner[kept], minlength=len(texts))
     blocks = -(-sizes // BLOCK)
     text = np.repeat(np.arange(len(texts)), blocks)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -115,9 +122,9 @@ def phrases(texts: list[str], model: LanguageModel) -> np.ndarray:
     found = [np.zeros(len(start), np.int32) for _ in model.step]
     for k in range(int(length[0]) if len(length) else 0):
         n = alive[k]
-        symbol = codes[start[:n] + k]
-        for step, state, count in zip(model.step, states, found, strict=True):
-            to = step[state[:n] * width + symbol]
+        at = start[:n] + k
+        for own, step, state, count in zip(codes, model.step, states, found, strict=True):
+            to = step[state[:n] * model.width + own[at]]
             count[:n] += to & 1
             state[:n] = to >> 1
     for i, count in enumerate(found):

@@ -168,6 +168,34 @@ def test_toxicity_from_two_labelled_texts(spark, texts):
     assert (scored[2] > scored[3]) == (texts[0] == "you blockhead")
 
 
+def test_languages_of_several_scripts_are_told_apart():
+    # sentences made up for the test
+    said = {
+        "en": "the river runs past the old mill and the children play on its banks until evening comes",
+        "de": "der fluss zieht an der alten mühle vorbei und die kinder spielen bis zum abend am ufer",
+        "ru": "река течёт мимо старой мельницы и дети играют на берегу пока не наступит вечер",
+        "ja": "川は古い水車小屋のそばを流れていて子供たちは夕方まで岸辺で遊んでいます",
+        "zh": "河水流过古老的磨坊孩子们在岸边一直玩到傍晚然后大家一起走路回家吃饭",
+    }
+    asked = {
+        "en": "The old river comes past the children", "de": "Die Kinder spielen an der Mühle", "ru": "Дети играют на старой мельнице",
+        "ja": "子供たちは川で遊んでいます", "zh": "孩子们在古老的磨坊一起吃饭",
+    }
+    rare = "".join(map(chr, range(0x5000, 0x5800)))  # far more letters than there are symbols
+    model = language_id.fit({k: f" {v} " * 3 + (rare if k == "zh" else "") for k, v in said.items()})
+    bits = language_id.phrases([*asked.values(), rare[::-7]], model) * model.cost[:, None]
+    assert [model.languages[i] for i in bits.argmin(axis=0)] == [*asked, "zh"]
+    assert model.width <= 64
+
+
+def test_passages_are_removed_beside_columns_of_any_name(spark):
+    same = words(8, 80)
+    docs = documents(spark, [f"{words(9, 30)} {same}", f"{same} {words(10, 30)}"]).selectExpr("*", "1 AS id", "2 AS spans", "3 AS _id", "4 AS _spans")
+    out = suffix_dedup.remove_repeats(docs, 200, as_text=True)
+    assert out.columns == [*docs.columns, "kept", "removed_runs"]
+    assert [(r.id, r.spans, r._id, r._spans, r.removed_runs) for r in out.collect()] == [(1, 2, 3, 4, 1)] * 2
+
+
 def test_a_language_with_only_long_documents_is_learned(spark):
     rows = [(i, words(i, 50), "short") for i in range(20)] + [(20 + i, "zyx uvt " * 2500, "long") for i in range(20)]
     model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
