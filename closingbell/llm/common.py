@@ -36,6 +36,14 @@ def small(df: DataFrame, width: int = 64) -> DataFrame:
     return F.broadcast(df) if df.count() * width <= BROADCAST_BYTES else df
 
 
+def unused(name: str, rows: DataFrame) -> str:
+    """``name`` with as many leading underscores as make it differ from every column of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def slices(texts: Sequence[str | bytes | None], size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``size`` characters each, so that array work stays in bounded memory."""
     start = total = 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.common import add_columns, map_batches, slices, small
+from closingbell.llm.common import add_columns, map_batches, slices, small, unused
 from closingbell.llm.suffix_array import suffix_array
 from closingbell.sources.tables import stage
 
@@ -222,7 +222,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowded: int = CROWDED) -
     def strings(runs: DataFrame) -> DataFrame:
         """The strings of shared files, each long enough for the windows filed there."""
         return (
-            texts.join(small(runs, _width(runs, "runs")), "doc_id")
+            texts.join(runs.hint("merge"), "doc_id")
             .select("doc_id", "data", F.explode("runs").alias("run"))
             .select("doc_id", "run.file", "run.first", F.expr("substring(data, run.first + 1, run.last - run.first + {})".format(length)).alias("string"))
         )
@@ -261,27 +261,26 @@ def whole_files(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Itera
         yield pa.Table.from_batches(held)
 
 
-def _width(rows: DataFrame, lists: str) -> int:
-    """Average bytes of a row that holds a list of places."""
-    return 32 + 24 * int(rows.agg(F.coalesce(F.avg(F.size(lists)), F.lit(0.0))).first()[0])
-
-
 def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False, crowded: int = CROWDED) -> DataFrame:
     """``docs`` with ``kept``, what is left of the text without repeated passages, and ``removed_runs``.
 
     ``kept`` has the remaining UTF-8 bytes or, with ``as_text``, a string in which characters cut in
     two are gone whole. All copies of a passage go, the first one too; copies may lie in one document
     and overlap. A null text is empty. Columns of ``docs`` with those two names are replaced.
+
+    Texts meet their runs and spans in merge joins at every size: these grow with the corpus, so a
+    broadcast would only suit small ones.
     """
-    spans = stage(repeated_spans(docs, length, crowded), "repeats-spans").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
+    key, places = unused("id", docs), unused("spans", docs)
+    spans = stage(repeated_spans(docs, length, crowded), "repeats-spans").select(F.col("doc_id").alias(key), F.col("spans").alias(places))
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         kept, runs = [], []
-        for text, found in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist(), strict=True):
+        for text, found in zip(batch["text"].to_pylist(), batch[places].to_pylist(), strict=True):
             data, n = cut_out((text or "").encode(), [(x["lo"], x["hi"]) for x in found or ()])
             kept.append(data.decode("utf-8", "ignore") if as_text else data)
             runs.append(n)
         return [pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(runs, pa.int64())]
 
-    joined = docs.join(small(spans, _width(spans, "_spans")), F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    return add_columns(joined, cut, f"kept {'string' if as_text else 'binary'}, removed_runs long").drop("_spans")
+    joined = docs.join(spans.hint("merge"), F.col("doc_id") == F.col(key), "left").drop(key)
+    return add_columns(joined, cut, f"kept {'string' if as_text else 'binary'}, removed_runs long").drop(places)
