@@ -117,10 +117,11 @@ def source_tickers(responses: DataFrame) -> DataFrame:
     """Ticker catalog rows from usable ticker-list responses, with their order.
 
     Each record is stored under its own ``Exchange``, whatever was requested;
-    every type is kept and ``track`` is 'N'.
+    every type is kept and ``track`` is 'N'. ``asked`` is the exchange that was requested.
     """
     r = F.col("r")
     return pf.exploded(pf.decoded(responses, "tickers")).select(
+        F.col("exchange").alias("asked"),
         r["Exchange"].alias("exchange"),
         r["Code"].alias("symbol"),
         r["Name"].alias("name"),
@@ -134,7 +135,7 @@ def source_tickers(responses: DataFrame) -> DataFrame:
 
 def ticker_upsert(tickers: DataFrame, incoming: DataFrame) -> DataFrame:
     """The ticker catalog with ``source_tickers`` rows applied: last per (exchange, symbol) wins."""
-    latest = last_per_key(incoming, schemas.TICKER_KEY, F.col("_order")).drop("_order")
+    latest = last_per_key(incoming.select(*_T, "_order"), schemas.TICKER_KEY, F.col("_order"))
     return upsert(tickers.select(*_T), latest, schemas.TICKER_KEY)
 
 
