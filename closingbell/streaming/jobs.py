@@ -22,9 +22,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from closingbell import schemas
 from closingbell.operators import catalog, prices
-from closingbell.operators.merge import upsert
 from closingbell.operators.responses import with_reason
-from closingbell.operators.landed import landed_records, price_versions, response_heads
+from closingbell.operators.landed import landed_records, let_in, price_versions, response_heads, split_rows
 from closingbell.operators.timeline import with_previous_closes
 from closingbell.sources.commits import CommitLog
 from closingbell.sources.responses import fetch_order, latest_per
@@ -188,52 +187,39 @@ def stream_bulk_load(spark: SparkSession, bars: DataFrame, source: DataFrame, ou
 
 # ---- history --------------------------------------------------------------------------
 
-def stream_history_load(spark: SparkSession, bars: DataFrame, splits: DataFrame, source: DataFrame,
-                        out_dir: str | None = None) -> DataFrame:
-    """Apply landed histories and splits as they arrive; the end state equals the batch load.
+class HistoryStream:
+    """The price histories and split lists that a stream has seen, as a log of their decoded records.
 
-    Splits are stored as they arrive. Because a splits response landing late
-    can open or close the gate of a history response seen earlier, each batch
-    recomputes the symbols it touches from everything landed for them, and
-    writes those symbols' rows whole; other symbols are not read.
+    A split list that lands late can let in or hold back histories of earlier batches, so what counts is
+    decided when the tables are read. A batch only adds its own records and reads nothing of the past.
     """
-    out_dir = out_dir or new_version_path(spark, "history_stream")
-    feeds = source.where(F.col("feed").isin("history", "splits"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.dropDuplicates(["response_id"])
-        landed.write.mode("overwrite").parquet(_batch_path(out_dir, "landed", batch_id))
-        prices.splits_incoming(landed).write.mode("overwrite").parquet(_batch_path(out_dir, "splits", batch_id))
-        touched = landed.select(F.upper("exchange").alias("exchange"), F.upper("symbol").alias("symbol")).distinct()
-        everything = spark.read.parquet(f"{out_dir}/landed").where(F.col("batch") <= batch_id).drop("batch")
-        mine = everything.join(
-            touched, (F.upper(everything["exchange"]) == touched["exchange"])
-            & (F.upper(everything["symbol"]) == touched["symbol"]), "left_semi")
-        base = bars.join(touched, ["exchange", "symbol"], "left_semi")
-        rows = prices.load_history_bars(base, mine)
-        rows.write.mode("overwrite").parquet(_batch_path(out_dir, "bars", batch_id))
-        touched.write.mode("overwrite").parquet(_batch_path(out_dir, "touched", batch_id))
-
-    _run(feeds, out_dir, handle)
-    return current_history_bars(spark, bars, out_dir)
-
-
-def current_history_bars(spark: SparkSession, bars: DataFrame, out_dir: str) -> DataFrame:
-    """Stored bars with each touched symbol's rows taken from the last batch that touched it."""
-    touched = _read_batches(spark, out_dir, "touched")
-    if touched is None:
-        return bars.select(*schemas.BARS.fieldNames())
-    last = touched.groupBy("exchange", "symbol").agg(F.max("batch").alias("batch"))
-    rows = spark.read.parquet(f"{out_dir}/bars").join(last, ["exchange", "symbol", "batch"], "left_semi")
-    kept = bars.join(last.select("exchange", "symbol"), ["exchange", "symbol"], "left_anti")
-    return kept.select(*schemas.BARS.fieldNames()).unionByName(rows.select(*schemas.BARS.fieldNames()))
-
-
-def current_history_splits(spark: SparkSession, splits: DataFrame, out_dir: str) -> DataFrame:
-    """Stored splits with every split list landed so far applied in fetch order."""
-    landed = _read_batches(spark, out_dir, "landed")
-    if landed is None:
-        return splits.select(*schemas.SPLITS.fieldNames())
-    return upsert(splits.select(*schemas.SPLITS.fieldNames()), prices.splits_incoming(landed.drop("batch")),
-                  schemas.SPLIT_KEY)
+    def __init__(self, spark: SparkSession, out_dir: str):
+        schema = landed_records(spark.createDataFrame([], schemas.RESPONSES)).schema
+        self.records = CommitLog(spark, f"{out_dir}/records", schema, ("exchange", "symbol"))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Store one batch; doing so again after a stop changes nothing."""
+        self.records.add(number, landed_records(batch))
+
+    def bars(self, stored: DataFrame) -> DataFrame:
+        """``stored`` bars with every history that its splits let in applied in fetch order."""
+        records = self.records.rows().drop("step")
+        versions = price_versions(let_in(records.where("feed = 'history'"), response_heads(records)), fetch_order(), fetch_order("pos"))
+        incoming = latest_per(versions, schemas.BAR_KEY, F.col("_order")).select(*schemas.BARS.fieldNames())
+        return prices.bars_upsert(stored, stage(incoming, "stream_bars"))
 
+    def splits(self, stored: DataFrame) -> DataFrame:
+        """``stored`` splits with every usable split list applied in fetch order."""
+        return prices.splits_upsert(stored, split_rows(self.records.rows(), fetch_order("pos")))
+
+
+def stream_history_load(spark: SparkSession, bars: DataFrame, source: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Apply landed histories and splits as they arrive, in any order; the end state equals the batch load.
+
+    With ``out_dir`` a stopped stream goes on where it was, and ``HistoryStream`` gives the splits table.
+    """
+    out_dir = out_dir or new_version_path(spark, "history_stream")
+    state = HistoryStream(spark, out_dir)
+    _run(source.where(F.col("feed").isin("history", "splits")), out_dir, state.apply)
+    return state.bars(bars)

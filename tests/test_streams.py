@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -55,11 +56,10 @@ def test_restarted_stream_resumes_without_repeats(spark, sf001):
     first = responses.where("fetched_at < timestamp'2024-09-01'")
     second = responses.where("fetched_at >= timestamp'2024-09-01'")
     first.write.parquet(os.path.join(landing, "part1"))
-    bars, splits = read_table(spark, sf001, "bars"), read_table(spark, sf001, "splits")
+    bars = read_table(spark, sf001, "bars")
 
     def run():
-        return sj.stream_history_load(spark, bars, splits, sj.read_stream(spark, landing + "/*", "responses"),
-                                      out_dir)
+        return sj.stream_history_load(spark, bars, sj.read_stream(spark, landing + "/*", "responses"), out_dir)
 
     run()
     second.write.parquet(os.path.join(landing, "part2"))
@@ -69,6 +69,21 @@ def test_restarted_stream_resumes_without_repeats(spark, sf001):
     assert spark_rows(_cols(resumed, batch)) == spark_rows(batch) == spark_rows(_cols(again, batch))
 
 
+def test_history_stream_does_not_depend_on_its_batches(spark, sf001):
+    """Split lists that land after their histories, and copies that land again, give the batch load's tables."""
+    responses, bars, splits = (read_table(spark, sf001, n) for n in ("responses", "bars", "splits"))
+    wanted = responses.where("feed in ('history', 'splits')")
+    ids = sorted({r.response_id for r in wanted.select("response_id").collect()})
+    out_dir = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    random.Random(5).shuffle(ids)
+    for number, part in enumerate([ids[::2], ids[1::2], ids[:9]]):
+        state = sj.HistoryStream(spark, out_dir)  # as after a restart
+        for _ in range(2):
+            state.apply(wanted.where(F.col("response_id").isin(part)), number)
+    assert spark_rows(state.bars(bars)) == spark_rows(jobs.load_history(spark, sf001))
+    assert spark_rows(state.splits(splits)) == spark_rows(jobs.load_splits(spark, sf001))
+
+
 def test_bulk_stream_does_not_depend_on_its_batches(spark, sf001):
     """Late responses, corrections and copies that land again give the table that fetch order gives."""
     responses = read_table(spark, sf001, "responses").where("feed = 'bulk'").toPandas()
