@@ -22,9 +22,12 @@ from closingbell.operators import counts as ocn
 from closingbell.operators import feeds as of
 from closingbell.operators import prices as op
 from closingbell.operators import responses as orr
+from closingbell.operators import symbols as osy
+from closingbell.operators import versions as ov
 from closingbell.plans import backfill_runs, fetching, loads, nightly, requests
 from closingbell.plans import backfill as pb
 from closingbell.plans.calls import run_load_calls as carry_out_calls
+from closingbell.plans.catalog_calls import run_catalog_calls as carry_out_catalog_calls
 from closingbell.plans.landed import load_landed_prices as apply_landed_prices
 from closingbell.sources import responses as sr
 from closingbell.sources.fetch import fetch_payloads, land
@@ -185,6 +188,22 @@ def repair_prevclose(spark, tables_dir):
     return save_new_version(ob.repair_prevclose(_t(spark, tables_dir, "bars")), "bars")
 
 
+def merge_symbol_cases(spark, tables_dir):
+    """Join series stored under several letter cases of one symbol; returns the new bars."""
+    return save_new_version(osy.merge_symbol_cases(_t(spark, tables_dir, "bars"), stage), "bars")
+
+
+def symbol_risk(spark, tables_dir):
+    """Each symbol's volatility, beta against its exchange's market and deepest fall."""
+    return osy.symbol_risk(_t(spark, tables_dir, "bars"), stage)
+
+
+def bars_as_known(spark, tables_dir):
+    """Every version of each bar with the time span in which it was the current one."""
+    versions = stage(ov.delivered_versions(_t(spark, tables_dir, "responses")), "bar_versions")
+    return ov.bars_as_known(_t(spark, tables_dir, "bars"), versions)
+
+
 def resample_bars(spark, tables_dir):
     """Weekly and monthly bars built from the stored daily bars."""
     return ob.resample_bars(_t(spark, tables_dir, "bars"))
@@ -458,8 +477,7 @@ def stream_bulk_load(spark, tables_dir, out_dir: str | None = None):
 
 def stream_history_load(spark, tables_dir, out_dir: str | None = None):
     """Apply landed histories and splits as a stream; returns the bars after the stream."""
-    return sj.stream_history_load(spark, _t(spark, tables_dir, "bars"), _t(spark, tables_dir, "splits"),
-                                  _stream_source(spark, tables_dir, "responses"), out_dir)
+    return sj.stream_history_load(spark, _t(spark, tables_dir, "bars"), _stream_source(spark, tables_dir, "responses"), out_dir)
 
 
 # ---- fetching, nightly run, definitions ------------------------------------------------
@@ -512,6 +530,18 @@ def run_load_calls(spark, tables_dir):
     return carry_out_calls(*(_t(spark, tables_dir, n) for n in names), fetch, root).outcomes
 
 
+def run_catalog_calls(spark, tables_dir):
+    """Carry out logged catalog loads and user commands in the order they were given; returns the new tickers.
+
+    The new exchanges are written as well, and failed calls to a table whose path the log names.
+    """
+    root, fetch = _vendor(spark, tables_dir)
+    names = ("load_calls", "catalog_actions", "exchanges", "tickers")
+    done = carry_out_catalog_calls(*(_t(spark, tables_dir, n) for n in names), fetch, root)
+    _report(done.failed, "failed_catalog_calls", "answers failed catalog calls")
+    return done.tickers
+
+
 def nightly_refresh(spark, tables_dir):
     """Refresh exchanges, tickers of tracked exchanges and the latest bulk day, fetched anew if the vendor's API root is set."""
     root = spark.conf.get(VENDOR_ROOT_CONF, "") or ""
