@@ -101,3 +101,16 @@ def test_days_read_few_files_however_many_came_before(spark):
     again = backfill.CommittedDays(empty(spark, "bars"), table.log.folder.removesuffix("/days"), merge_every=5)
     got = {r.tradedate: (r.closepx, r.prevclose) for r in again.current().collect()}
     assert got == {day: (1.0 + i, float(i) if i else None) for i, day in enumerate(days)}
+
+
+def test_many_runs_are_committed_in_as_many_rounds_as_the_calendar_has_days(spark):
+    # made-up runs that all ask for the same three days
+    days = ["2024-01-08", "2024-01-09", "2024-01-10"]
+    landed = [answer(100 * run + i, run, "XA", day, [bulk_bar("AAA", day, 10.0 * run + i)]) for run in range(1, 9) for i, day in enumerate(days)]
+    stored, run_dir = bars_df(spark, STORED), tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
+    bars, _ = backfill.load_backfills(stored, spark.createDataFrame(landed, schemas.BACKFILL_RESPONSES), run_dir)
+    want, _ = models.backfills(stored.toPandas(), pd.DataFrame(landed, columns=schemas.BACKFILL_RESPONSES.fieldNames()))
+    assert spark_rows(bars) == table_rows(want)
+    assert len(CommitLog(spark, f"{run_dir}/days", schemas.BARS).commits) == len(days)
+    dates = CommitLog(spark, f"{run_dir}/dates", "backfill_id long, request_date date").rows()
+    assert dates.select("backfill_id", "request_date").distinct().count() == len(landed)
