@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from closingbell.operators import prices
 from closingbell.operators.timeline import priced_winners
 from closingbell.plans import loads
+from closingbell.sources.tables import stage
 
-from .builders import bar, bulk_bar, d, empty, response, responses_df
+from .builders import bar, bars_df, bulk_bar, d, empty, response, responses_df
 
 DAYS = ["2024-01-04", "2024-01-05", "2024-01-08", "2024-01-09"]
 CLOSES = {
@@ -187,3 +188,13 @@ def test_definitions_diff_shows_where_the_loads_disagree(spark):
     assert out[("BBB", "2024-01-08")] == (20.0, None, False)
     assert out[("AAA", "2024-01-05")] == (10.0, 10.0, True)
     assert len(out) == 7
+
+
+def test_days_landed_out_of_order_are_joined_not_searched_in_lists(spark):
+    # made-up days, in the order they are fetched
+    landed = [response("bulk", [bulk_bar("AAA", f"2024-01-{day:02}", float(day))], exchange="XA", request_date=f"2024-01-{day:02}")
+              for day in (10, 8, 9, 12, 11)]
+    stored = bars_df(spark, [("XA", "AAA", "2024-01-03", "D", 3.0), ("XA", "AAA", "2024-01-09", "W", 0.5)])
+    priced = priced_winners(stored, stage(prices.bulk_records(responses_df(spark, landed), by_request_date=False), "bulk_records"))
+    assert {r.tradedate.day: r.prevclose for r in priced.collect()} == {10: 3.0, 8: 3.0, 9: 8.0, 12: 10.0, 11: 10.0}
+    assert "lambda" not in priced._jdf.queryExecution().optimizedPlan().toString()
