@@ -54,9 +54,11 @@ def in_rounds(dates: dict[str, list[_dt.date]], days: Iterable[tuple[_dt.date, l
     return out
 
 
-def with_stored_closes(records: DataFrame, bars: DataFrame) -> DataFrame:
-    """``records`` with ``stored_close``, the close of their symbol on ``prev_date`` before any run."""
-    asked = records.select("exchange", "prev_date").distinct().withColumnRenamed("prev_date", "tradedate")
+def with_stored_closes(records: DataFrame, bars: DataFrame, asked: DataFrame) -> DataFrame:
+    """``records`` with ``stored_close``, the close of their symbol on ``prev_date`` before any run.
+
+    ``asked`` lists the exchanges and trading dates that records ask about.
+    """
     closes = daily(bars).join(asked, ["exchange", "tradedate"], "left_semi").groupBy("exchange", "symbol", F.col("tradedate").alias("prev_date")) \
         .agg(F.max("closepx").alias("stored_close"))
     return records.join(closes, ["exchange", "symbol", "prev_date"], "left")
