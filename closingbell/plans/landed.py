load_landed_prices: find last versions and their requests once

Symptom: pricing computed the last version of every bar four times, and read the landed records once for each feed.
Evidence: four stages of one load did the same aggregation and wrote the same shuffle.
Fix: write the last versions and the short list of requests and their dates once, and turn records of both feeds into versions in one read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1759 -> 1413 s, shuffle 6.68 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.31 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 394 -> 268 MB; at 6 GB of input CPU 7328 -> 5642 s, shuffle 40.08 -> 27.24 GB, spill 0.75 -> 0.00 GB, read 26.51 -> 20.07 GB, longest task 88 -> 85 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1741 -> 1476 s, shuffle 6.68 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.31 GB, longest task 37 -> 64 s, peak JVM execution memory of a task 394 -> 268 MB.

@@ -33,7 +33,7 @@ def load_landed_prices(bars: DataFrame, splits: DataFrame, responses: DataFrame)
     landed = stage(ol.landed_records(responses), "landed_records")
     heads = stage(ol.response_heads(landed), "landed_heads")
     order = fetch_order("pos")
-    new_splits = save_new_version(prices.splits_upsert(splits, ol.split_rows(landed, order)), "splits")
+    new_splits = save_new_version(prices.splits_upsert(splits, stage(ol.split_rows(landed, order), "landed_splits")), "splits")
     versions = stage(ol.price_versions(ol.let_in(landed, heads), fetch_order(), order), "landed_versions")
-    incoming = stage(priced_winners(bars, versions).select(*schemas.BARS.fieldNames()), "landed_bars")
+    incoming = stage(priced_winners(bars, versions, stage).select(*schemas.BARS.fieldNames()), "landed_bars")
     return Loaded(save_new_version(prices.bars_upsert(bars, incoming), "bars"), new_splits, ol.not_stored(heads))

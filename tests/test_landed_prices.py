@@ -8,7 +8,11 @@ import pandas as pd
 import pytest
 
 from closingbell import jobs, schemas
+from closingbell.operators.landed import landed_records, price_versions
+from closingbell.operators.timeline import priced_winners
 from closingbell.plans.landed import load_landed_prices
+from closingbell.sources.responses import fetch_order
+from closingbell.sources.tables import stage
 
 from . import models
 from .builders import bar, bars_df, bulk_bar, empty, response, responses_df
@@ -59,3 +63,28 @@ def test_nothing_landed_leaves_the_tables(spark):
     stored = bars_df(spark, [("XA", "AAA", "2024-01-05", "D", 0.5)])
     done = load_landed_prices(stored, empty(spark, "splits"), empty(spark, "responses"))
     assert spark_rows(done.bars) == spark_rows(stored) and done.not_stored.count() == 0
+
+
+def _reads(df, name):
+    return df._jdf.queryExecution().executedPlan().toString().count(f"_staging/{name}")
+
+
+def test_records_and_their_versions_are_read_once(spark):
+    # made-up responses, one without an exchange and one without a symbol
+    landed = [
+        response("bulk", [bulk_bar("AAA", "2024-01-08", 1.0), bulk_bar("bbb", "2024-01-08", 5.0)], exchange="xa", request_date="2024-01-08"),
+        response("history", [bar("2024-01-08", 2.0), bar("2024-01-09", 3.0)], exchange="XA", symbol="aaa", freq="d"),
+        response("history", [bar("2024-01-09", 3.5)], exchange="XA", symbol=None, freq=None),
+        response("bulk", [bulk_bar("AAA", "2024-01-10", 4.0)], exchange="XA", request_date="2024-01-10"),
+        response("bulk", [bulk_bar("AAA", "2024-01-10", 4.0)], exchange=None, request_date="2024-01-10"),
+    ]
+    records = stage(landed_records(responses_df(spark, landed + landed[:2])), "test_records")
+    versions = price_versions(records, fetch_order(), fetch_order("pos"))
+    assert _reads(versions, "test_records") == 1
+
+    stored, versions = bars_df(spark, [("XA", "bbb", "2024-01-05", "D", 0.5)]), stage(versions, "test_versions")
+    priced = priced_winners(stored, versions, stage)
+    assert _reads(priced, "test_versions") == 1
+    assert spark_rows(priced) == spark_rows(priced_winners(stored, versions))
+    assert {(r.symbol, r.tradedate.day, r.freq): r.prevclose for r in priced.collect()} == {
+        ("AAA", 8, "D"): None, ("bbb", 8, "D"): 0.5, ("AAA", 9, "D"): 2.0, (None, 9, None): None, ("AAA", 10, "D"): 3.0}
