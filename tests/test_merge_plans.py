@@ -6,9 +6,10 @@ import pytest
 
 from closingbell.operators import prices
 from closingbell.operators.merge import BROADCAST_ROWS_CONF
+from closingbell.plans import loads
 from closingbell.sources.tables import save_new_version, stage
 
-from .builders import bars_df, d
+from .builders import bars_df, d, empty, response, responses_df
 from .helpers import spark_rows
 
 
@@ -51,3 +52,17 @@ def test_merge_and_write_read_stored_bars_once(spark):
     one_task = merged.coalesce(1).mapInPandas(counted, merged.schema)
     assert spark_rows(save_new_version(one_task, "bars").select("closepx")) == spark_rows(merged.select("closepx"))
     assert runs.value == 1
+
+
+def test_history_load_finds_its_splits_once(spark, monkeypatch):
+    plans = {}
+
+    def saved(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return save_new_version(df, name)
+
+    monkeypatch.setattr(loads, "save_new_version", saved)
+    landed = [response("splits", [{"date": "2024-01-02", "split": split}], exchange="XA", symbol="AAA") for split in ("2/1", "3/1")]
+    _, splits, _ = loads.load_history(empty(spark, "bars"), empty(spark, "splits"), responses_df(spark, landed))
+    assert [(r.symbol, r.ratio) for r in splits.collect()] == [("AAA", "3/1")]
+    assert "_staging/history_records" not in plans["splits"]
